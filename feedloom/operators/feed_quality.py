@@ -39,26 +39,32 @@ def invalid_utf8_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---- profile and schema --------------------------------------------------------------
-def schema_report_of(src: FeedSource) -> DataFrame:
-    """file_id, position, name, data_type: the inferred type of every header column."""
-    cat = src.catalog().where(F.col("names").isNotNull())
+def column_bits_of(src: FeedSource, catalog: DataFrame | None = None) -> DataFrame:
+    """file_id, pos0, name, bits, digits: OR-ed type bits of every header column.
+
+    Values are exploded per field and combined per (file, position) with ``bit_or``
+    and ``max``, which Spark aggregates map-side before the shuffle.
+    """
+    cat = (catalog if catalog is not None else src.catalog()).where(F.col("names").isNotNull())
     columns = cat.select("file_id", F.posexplode("names").alias("pos0", "name"))
     values = (
-        src.rows(keep_text=False)
+        src.rows(catalog=cat, keep_text=False)
         .select("file_id", F.posexplode("fields").alias("pos0", "value"), F.size("names").alias("width"))
         .where(F.col("pos0") < F.col("width"))
         .groupBy("file_id", "pos0")
         .agg(F.bit_or(T.type_bit(F.col("value"))).alias("bits"),
              F.max(T.decimal_digits(F.col("value"))).alias("digits"))
     )
-    return (
-        columns.join(values, ["file_id", "pos0"], "left")
-        .select(
-            "file_id",
-            (F.col("pos0") + 1).cast("int").alias("position"),
-            "name",
-            T.resolve_type(F.col("bits"), F.col("digits")).alias("data_type"),
-        )
+    return columns.join(values, ["file_id", "pos0"], "left")
+
+
+def schema_report_of(src: FeedSource, catalog: DataFrame | None = None) -> DataFrame:
+    """file_id, position, name, data_type: the inferred type of every header column."""
+    return column_bits_of(src, catalog).select(
+        "file_id",
+        (F.col("pos0") + 1).cast("int").alias("position"),
+        "name",
+        T.resolve_type(F.col("bits"), F.col("digits")).alias("data_type"),
     )
 
 
