@@ -55,7 +55,10 @@ def column_bits_of(src: FeedSource, catalog: DataFrame | None = None) -> DataFra
         .agg(F.bit_or(T.type_bit(F.col("value"))).alias("bits"),
              F.max(T.decimal_digits(F.col("value"))).alias("digits"))
     )
-    return columns.join(values, ["file_id", "pos0"], "left")
+    return columns.join(values, ["file_id", "pos0"], "left").select(
+        "file_id", "pos0", "name",
+        F.coalesce("bits", F.lit(0)).alias("bits"), F.coalesce("digits", F.lit(0)).alias("digits"),
+    )
 
 
 def schema_report_of(src: FeedSource, catalog: DataFrame | None = None) -> DataFrame:
