@@ -307,3 +307,25 @@ def duplicate_load_requests(spark: SparkSession, base_dir: str) -> DataFrame:
         .where(req["request_id"] != first["first_request_id"])
         .select(req["request_id"], first["first_request_id"])
     )
+
+
+# ---- reference SQL (DuckDB dialect) for the request and delivery reports ----------------
+DUPLICATE_LOAD_REQUESTS_SQL = """
+WITH f AS (SELECT *, first_value(request_id) OVER (
+             PARTITION BY path_input, schema_name, table_name, frequency
+             ORDER BY requested_at, request_id) AS first_request_id
+           FROM load_requests)
+SELECT request_id, first_request_id FROM f WHERE request_id <> first_request_id
+"""
+
+LATE_FILE_DELIVERIES_SQL = """
+WITH p AS (
+  SELECT f.file_id, f.delivered_at,
+         regexp_extract(regexp_extract(f.path, '[^/]*$'), '^' || d.feed_name || '_([0-9]+)', 1) AS period
+  FROM feed_files f LEFT JOIN feeds d USING (feed_id))
+SELECT file_id,
+       CASE WHEN length(period) = 8 THEN try_strptime(period, '%Y%m%d')::DATE
+            WHEN length(period) = 6 THEN last_day(try_strptime(period, '%Y%m')::DATE) END AS period_end,
+       date_diff('day', period_end, delivered_at::DATE)::INT AS lag_days
+FROM p
+"""

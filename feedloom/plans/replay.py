@@ -51,7 +51,7 @@ ORDER = ["requested_at", "request_id"]
 TARGET = ["schema_name", "table_name"]
 
 OUTCOME_SCHEMA = (
-    "batch_id bigint, request_id bigint, requested_at timestamp, schema_name string, "
+    "batch_id bigint, source_batch bigint, request_id bigint, requested_at timestamp, schema_name string, "
     "table_name string, path_input string, file_id bigint, grain string, accepted boolean, "
     "reason string, rows_appended bigint"
 )
@@ -148,8 +148,20 @@ class Replay:
         )
 
     # ---- applying a batch --------------------------------------------------------------
-    def apply(self, requests: DataFrame, batch_id: int, stop_before_commit: bool = False) -> None:
-        """Apply one batch: append accepted rows, then commit the outcome."""
+    def apply(self, requests: DataFrame, batch_id: int | None = None, stop_before_commit: bool = False,
+              source_batch: int | None = None) -> None:
+        """Apply one batch: append accepted rows, then commit the outcome.
+
+        Rows are tagged with ``batch_id``, a fresh id per attempt, so rows of an attempt
+        that stopped before its commit stay invisible even when the batch is redone.
+        ``source_batch`` (a stream's batch id) makes the call idempotent: a batch already
+        committed under that id is skipped.
+        """
+        if batch_id is None:
+            batch_id = uuid.uuid4().int >> 65
+        if source_batch is not None and self.outcomes().where(
+                F.col("source_batch") == F.lit(source_batch)).limit(1).count() > 0:
+            return
         resolved = resolve_requests(requests, self.src, self.prior_grains()).cache()
         try:
             accepted = resolved.where("accepted")
@@ -159,7 +171,8 @@ class Replay:
             if stop_before_commit:
                 raise SimulatedStop(f"stopped before committing batch {batch_id}")
             outcome = resolved.select(
-                F.lit(batch_id).cast("bigint").alias("batch_id"), "request_id", "requested_at",
+                F.lit(batch_id).cast("bigint").alias("batch_id"),
+                F.lit(source_batch).cast("bigint").alias("source_batch"), "request_id", "requested_at",
                 *TARGET, "path_input", "file_id", "grain", "accepted", "reason",
                 F.when(F.col("accepted"), F.col("n_rows")).otherwise(F.lit(0)).cast("long").alias("rows_appended"),
             )
@@ -283,8 +296,7 @@ class Replay:
             keys = [r["_key"] for r in keyed.select("_key").distinct().orderBy("_key").collect()]
         for i, key in enumerate(keys):
             batch = keyed.where(F.col("_key") == F.lit(key)).drop("_key")
-            batch_id = (uuid.uuid4().int >> 65)  # unique per attempt: a redone batch never reuses an id
-            self.apply(batch, batch_id, stop_before_commit=(stop_at_batch == i))
+            self.apply(batch, stop_before_commit=(stop_at_batch == i))
 
 
 # ---- jobs -----------------------------------------------------------------------------------
