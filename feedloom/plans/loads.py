@@ -13,6 +13,7 @@ no file loses data when cast.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -36,18 +37,33 @@ DAILY_CLUSTER = ("id_type", "city")
 class FileLoad:
     """Outcome of loading a set of files.
 
-    counts     file_id, partition, n_rows, read back from the written tables
-    profile    file_id, n_rows, n_columns of every input file
-    schema     file_id, position, name, data_type inferred for every input file
-    preview    file_id, line_no, text: the first five rows of every input file
-    partitions the targets' partition listings, from catalog metadata
+    counts      file_id, partition, n_rows, read back from the written tables
+    partitions  the targets' partition listings, from catalog metadata
+    profile()   file_id, n_rows, n_columns of every input file
+    schema()    file_id, position, name, data_type inferred for every input file
+    preview()   file_id, line_no, text: the first five rows of every input file
+
+    The three reports are built on request, so a caller that only needs the counts
+    pays for no extra plan.
     """
 
     counts: DataFrame
-    profile: DataFrame
-    schema: DataFrame
-    preview: DataFrame
     partitions: DataFrame
+    src: FeedSource
+    catalog: DataFrame
+
+    def profile(self) -> DataFrame:
+        n_rows = self.src.rows(catalog=self.catalog, keep_text=False).groupBy("file_id").agg(F.count("*").alias("n_rows"))
+        return self.catalog.join(n_rows, "file_id", "left").select(
+            "file_id", F.coalesce("n_rows", F.lit(0)).alias("n_rows"), F.size("names").alias("n_columns"))
+
+    def schema(self) -> DataFrame:
+        return column_bits_of(self.src, self.catalog).select(
+            "file_id", (F.col("pos0") + 1).alias("position"), "name",
+            T.resolve_type(F.col("bits"), F.col("digits")).alias("data_type"))
+
+    def preview(self, n: int = 5) -> DataFrame:
+        return first_rows(self.src.rows(catalog=self.catalog).select("file_id", "line_no", "text"), n)
 
 
 def first_rows(rows: DataFrame, n: int = 5) -> DataFrame:
@@ -97,7 +113,9 @@ def load_feed_files(spark: SparkSession, src: FeedSource, frequency: str, wareho
         cols.append((col_name, r["name"], r["data_type"]))
 
     rows = src.rows(catalog=cat)
-    for (dataset, table), cols in targets.items():
+
+    def write(target):
+        (dataset, table), cols = target
         mine = rows.where((F.col("dataset_name") == F.lit(dataset)) & (F.col("feed_table") == F.lit(table)))
         key = (dates.day_key(F.col("period")) if fixed_partition
                else dates.partition_key(field_by_name(F.col("fields"), F.col("names"), LOAD_DATE), grain))
@@ -109,6 +127,11 @@ def load_feed_files(spark: SparkSession, src: FeedSource, frequency: str, wareho
         )
         warehouse.append(typed, dataset, table, grain, PARTITION, cluster_by)
 
+    # target tables are independent: their writes run as concurrent Spark jobs
+    with ThreadPoolExecutor(max_workers=max(1, min(len(targets), 8))) as pool:
+        for f in [pool.submit(write, t) for t in targets.items()]:
+            f.result()
+
     counts = None
     listing = None
     for dataset, table in targets:
@@ -120,16 +143,7 @@ def load_feed_files(spark: SparkSession, src: FeedSource, frequency: str, wareho
     if counts is None:
         counts = spark.createDataFrame([], "file_id bigint, partition date, n_rows bigint")
         listing = spark.createDataFrame([], "table_catalog string, table_schema string, table_name string, partition_id string")
-
-    all_rows = src.rows(catalog=cat, keep_text=True)
-    profile = cat.join(all_rows.groupBy("file_id").agg(F.count("*").alias("n_rows")), "file_id", "left").select(
-        "file_id", F.coalesce("n_rows", F.lit(0)).alias("n_rows"), F.size("names").alias("n_columns"))
-    schema = column_bits_of(src, cat).select(
-        "file_id", (F.col("pos0") + 1).alias("position"), "name",
-        T.resolve_type(F.col("bits"), F.col("digits")).alias("data_type"))
-    return FileLoad(counts=counts, profile=profile, schema=schema,
-                    preview=first_rows(all_rows.select("file_id", "line_no", "text")),
-                    partitions=listing)
+    return FileLoad(counts=counts, partitions=listing, src=src, catalog=cat)
 
 
 def _fresh_warehouse(spark: SparkSession, purpose: str) -> Warehouse:

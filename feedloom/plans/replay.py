@@ -30,6 +30,7 @@ with other inferred types or extra columns never lose data on append;
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -72,7 +73,7 @@ def resolve_requests(requests: DataFrame, src: FeedSource, prior_grains: DataFra
     n_rows = src.rows(keep_text=False).groupBy("file_id").agg(F.count("*").alias("n_rows"))
     req = (
         requests.withColumn("grain", dates.frequency_grain(F.col("frequency")))
-        .join(broadcast_if_small(cat), "path_input", "left")
+        .join(src.broadcastable(cat), "path_input", "left")
         .join(n_rows, "file_id", "left")
     )
     has_cols = has_name(F.col("names"), LOAD_DATE) & (
@@ -166,8 +167,12 @@ class Replay:
         try:
             accepted = resolved.where("accepted")
             targets = accepted.select(*TARGET, "grain").distinct().collect()
-            for t in targets:
-                self._append_target(accepted, t["schema_name"], t["table_name"], t["grain"], batch_id)
+            # targets are independent tables: their appends run as concurrent Spark jobs
+            with ThreadPoolExecutor(max_workers=max(1, min(len(targets), 8))) as pool:
+                done = [pool.submit(self._append_target, accepted, t["schema_name"], t["table_name"], t["grain"], batch_id)
+                        for t in targets]
+                for f in done:
+                    f.result()
             if stop_before_commit:
                 raise SimulatedStop(f"stopped before committing batch {batch_id}")
             outcome = resolved.select(
@@ -187,8 +192,9 @@ class Replay:
             mine = mine.groupBy("path_input").agg(
                 F.max_by(F.struct("request_id", "file_id"), F.struct(*ORDER)).alias("r")
             ).select("path_input", "r.*")
-        req = broadcast_if_small(mine.select("request_id", "file_id"))
-        cat = self.src.catalog().join(req.select("file_id").distinct(), "file_id", "left_semi")
+        req = broadcast_if_small(mine.select("request_id", "file_id").cache())
+        file_ids = req.select("file_id").distinct()
+        cat = self.src.catalog().join(file_ids, "file_id", "left_semi")
         names = (
             cat.select(F.posexplode("names").alias("pos0", "name"))
             .groupBy("name").agg(F.min("pos0").alias("pos0")).collect()

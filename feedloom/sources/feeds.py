@@ -33,6 +33,7 @@ class FeedSource:
     files: DataFrame
     raw_lines: DataFrame
     _catalog: DataFrame | None = field(default=None, repr=False)
+    _catalog_small: bool | None = field(default=None, repr=False)
 
     @classmethod
     def from_dir(cls, spark: SparkSession, base_dir: str) -> "FeedSource":
@@ -74,14 +75,24 @@ class FeedSource:
                 )
             )
             files = self.files.select("file_id", "feed_id", "path", "sender", "delivered_at")
+            # one row per file, reused by every job built on this source: cached so the
+            # header lines are scanned once; recomputed from lineage if an executor is lost
             self._catalog = (
                 files.join(feeds, "feed_id", "left")
                 .join(self.headers(), "file_id", "left")
                 .withColumn("period", dates.file_period(F.col("path"), F.col("feed_name")))
                 .withColumn("grain", dates.frequency_grain(F.col("frequency")))
-            )
+            ).cache()
         return self._catalog
 
+    def broadcastable(self, catalog: DataFrame) -> DataFrame:
+        """``catalog`` (the full catalog or a subset of its rows) marked for broadcast
+        when the full catalog's measured size is within the limit."""
+        if self._catalog_small is None:
+            full = self.catalog()
+            self._catalog_small = broadcast_if_small(full) is not full
+        return F.broadcast(catalog) if self._catalog_small else catalog
+
     # ---- one row per data line ----------------------------------------------------
     def rows(self, catalog: DataFrame | None = None, keep_text: bool = True) -> DataFrame:
         """Data rows of every file: line 2 on, blank lines skipped, fields split.
@@ -89,7 +100,7 @@ class FeedSource:
         Columns: the catalog's columns, line_no, text, fields (array of values after
         quoting and null rules) and n_fields.
         """
-        cat = broadcast_if_small(catalog if catalog is not None else self.catalog())
+        cat = self.broadcastable(catalog if catalog is not None else self.catalog())
         data = (
             self.raw_lines.where(F.col("line_no") > 1)
             .select("file_id", "line_no", line_text(F.col("line")).alias("text"))
