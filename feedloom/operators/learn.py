@@ -59,20 +59,23 @@ def tag_classifier(spark: SparkSession, base_dir: str, tag: str = "dataframe") -
 
 
 def answered_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Probability that a question gets at least one answer, learned from its text,
-    score, views, owner and timing (never from answer or closing fields)."""
+    """Probability that a question gets at least one answer, learned from its views,
+    score, owner, length and tag count (never from answer or closing fields).
+
+    Views carry most of the signal; hashed words of the text were tried and only added
+    noise, so the model stays a small logistic regression over numeric features.
+    """
     q = questions(spark, base_dir).select(
         "question_id", "creation_date",
-        F.concat_ws(" ", "title", "body", F.regexp_replace(F.coalesce("tags", F.lit("")), "\\|", " ")).alias("text"),
         F.coalesce(F.col("score"), F.lit(0)).cast("double").alias("score"),
         F.log1p(F.greatest(F.coalesce(F.col("view_count"), F.lit(0)), F.lit(0))).alias("log_views"),
         F.col("owner_user_id").isNull().cast("double").alias("no_owner"),
         F.log1p(F.length("body")).alias("log_body"),
-        F.hour("creation_date").cast("double").alias("hour"),
+        F.coalesce(F.size(split_tags(F.col("tags"))), F.lit(0)).cast("double").alias("n_tags"),
         (F.coalesce(F.col("answer_count"), F.lit(0)) > 0).cast("double").alias("label"),
     )
-    stages = _text_stages("a") + [
-        VectorAssembler(inputCols=["a_tfidf", "score", "log_views", "no_owner", "log_body", "hour"], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+    stages = [
+        VectorAssembler(inputCols=["log_views", "score", "no_owner", "log_body", "n_tags"], outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001),
     ]
     return _fit_score(spark, q, stages, "answered_classifier")
