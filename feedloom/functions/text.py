@@ -31,5 +31,14 @@ def is_valid_utf8(binary: Column) -> Column:
 
 
 def is_blank(text: Column) -> Column:
-    """Blank lines carry no row: empty or only white space, as the CSV reader skips them."""
+    """Blank lines carry no row: empty or only spaces, as the CSV reader skips them."""
     return F.trim(text) == F.lit("")
+
+
+def is_blank_line(binary: Column) -> Column:
+    """``is_blank`` of ``line_text(binary)``, decided on the raw bytes.
+
+    Testing the bytes keeps the decode out of the filter, so Catalyst cannot copy the
+    decoding expression into a pushed-down predicate and run it twice per line.
+    """
+    return binary.cast("string").rlike(r"^ *\r?\z")

@@ -35,25 +35,33 @@ def significant_digits(value: Column) -> Column:
 
 
 def type_bit(value: Column) -> Column:
-    """The bit of the narrowest type that a single non-NULL value fits; 0 for NULL."""
+    """The bit of the narrowest type that a single non-NULL value fits; 0 for NULL.
+
+    Cheap tests come first and the date and timestamp patterns run only on values of
+    their exact length.
+    """
     is_int = value.rlike(_INTEGER)
     wide = significant_digits(value) > F.lit(MAX_DECIMAL_DIGITS)
+    n = F.length(value)
     return (
         F.when(value.isNull(), F.lit(0))
-        .when(is_int & value.try_cast("int").isNotNull(), F.lit(INT))
-        .when(is_int & value.try_cast("bigint").isNotNull(), F.lit(BIGINT))
-        .when(is_int & ~wide, F.lit(DECIMAL))
+        .when(is_int, F.when(value.try_cast("int").isNotNull(), F.lit(INT))
+              .when(value.try_cast("bigint").isNotNull(), F.lit(BIGINT))
+              .when(~wide, F.lit(DECIMAL))
+              .otherwise(F.lit(DOUBLE)))
         .when(value.rlike(_DECIMAL), F.lit(DOUBLE))
-        .when(F.lower(value).isin("true", "false"), F.lit(BOOLEAN))
-        .when(parse_iso_date(value).isNotNull(), F.lit(DATE))
-        .when(parse_timestamp_24h(value).isNotNull(), F.lit(TIMESTAMP))
+        .when((n <= 5) & F.lower(value).isin("true", "false"), F.lit(BOOLEAN))
+        .when((n == 10) & parse_iso_date(value).isNotNull(), F.lit(DATE))
+        .when((n == 19) & parse_timestamp_24h(value).isNotNull(), F.lit(TIMESTAMP))
         .otherwise(F.lit(STRING))
     )
 
 
-def decimal_digits(value: Column) -> Column:
-    """Digits counted toward a decimal(p,0) precision; 0 for values of other types."""
-    return F.when(type_bit(value) == F.lit(DECIMAL), significant_digits(value)).otherwise(F.lit(0))
+def decimal_digits(value: Column, bit: Column | None = None) -> Column:
+    """Digits counted toward a decimal(p,0) precision; 0 for values of other types.
+    Pass the value's already computed ``bit`` to avoid classifying it twice."""
+    b = type_bit(value) if bit is None else bit
+    return F.when(b == F.lit(DECIMAL), significant_digits(value)).otherwise(F.lit(0))
 
 
 def resolve_type(bits: Column, digits: Column) -> Column:

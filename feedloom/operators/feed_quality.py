@@ -49,11 +49,12 @@ def column_bits_of(src: FeedSource, catalog: DataFrame | None = None) -> DataFra
     columns = cat.select("file_id", F.posexplode("names").alias("pos0", "name"))
     values = (
         src.rows(catalog=cat, keep_text=False)
-        .select("file_id", F.posexplode("fields").alias("pos0", "value"), F.size("names").alias("width"))
+        .select("file_id", F.posexplode_outer("fields").alias("pos0", "value"), F.size("names").alias("width"))
         .where(F.col("pos0") < F.col("width"))
+        .withColumn("bit", T.type_bit(F.col("value")))
         .groupBy("file_id", "pos0")
-        .agg(F.bit_or(T.type_bit(F.col("value"))).alias("bits"),
-             F.max(T.decimal_digits(F.col("value"))).alias("digits"))
+        .agg(F.bit_or("bit").alias("bits"),
+             F.max(T.decimal_digits(F.col("value"), F.col("bit"))).alias("digits"))
     )
     return columns.join(values, ["file_id", "pos0"], "left").select(
         "file_id", "pos0", "name",

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions import dates
 from feedloom.functions.fields import header_names, split_fields
-from feedloom.functions.text import is_blank, is_valid_utf8, line_text
+from feedloom.functions.text import is_blank_line, is_valid_utf8, line_text
 from feedloom.session import broadcast_if_small
 from feedloom.sources.tables import read_table
 
@@ -101,11 +101,15 @@ class FeedSource:
         quoting and null rules) and n_fields.
         """
         cat = self.broadcastable(catalog if catalog is not None else self.catalog())
+        # text and fields are computed on the line side, below the join: filters that
+        # later combine fields with header names then read a column instead of having
+        # the parse expression copied into them
         data = (
-            self.raw_lines.where(F.col("line_no") > 1)
+            self.raw_lines.where((F.col("line_no") > 1) & ~is_blank_line(F.col("line")))
             .select("file_id", "line_no", line_text(F.col("line")).alias("text"))
-            .where(~is_blank(F.col("text")))
+            .withColumn("fields", split_fields(F.col("text")))
         )
-        out = data.join(cat, "file_id").withColumn("fields", split_fields(F.col("text")))
-        out = out.withColumn("n_fields", F.size("fields"))
-        return out if keep_text else out.drop("text")
+        if not keep_text:
+            data = data.drop("text")
+        out = data.join(cat, "file_id")
+        return out.withColumn("n_fields", F.size("fields"))

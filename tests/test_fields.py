@@ -105,3 +105,13 @@ def test_spelling_key(spark):
               "San  Ram\u00f3n\tdel Valle", "   ", None, "Bogot\ufffd"]
     got = col_values(spark, values, spelling_key)
     assert got == ["bogot\u00e1"] * 4 + ["san ram\u00f3n del valle", None, None, "bogot\ufffd"]
+
+
+def test_blank_line_on_bytes_matches_text_rule(spark):
+    from feedloom.functions.text import is_blank, is_blank_line
+
+    raw = [b"", b" ", b"\r", b"  \r", b" \r\r", b"\r ", b"\t", b"\xa0", b" x ", b"\xe9", b"  "]
+    df = spark.createDataFrame([(r,) for r in raw], "b binary")
+    rows = df.select(is_blank_line(F.col("b")).alias("fast"), is_blank(line_text(F.col("b"))).alias("slow")).collect()
+    assert [r.fast for r in rows] == [r.slow for r in rows]
+    assert [r.fast for r in rows] == [True, True, True, True, False, False, False, False, False, False, True]
