@@ -121,3 +121,15 @@ def parse_iso_date(text: Column) -> Column:
 def run_date_stamp() -> Column:
     """Today's date in the session time zone as ``yyyyMMdd``, one value per query."""
     return F.date_format(F.current_date(), DAY_PATTERN)
+
+
+def parse_load_date(df, source: str, fmt: str = DAY_PATTERN, target: str = "fecha_cargue"):
+    """Build the load date from another column read with ``fmt``; NULL when it does not parse."""
+    return df.withColumn(target, F.try_to_date(F.col(source).cast("string"), fmt))
+
+
+def stamp_load_date(df, as_of=None, target: str = "fecha_cargue"):
+    """Stamp every row with one run date as ``yyyyMMdd``: today in the session time zone,
+    or ``as_of`` (a date or ``yyyy-MM-dd`` text) when given."""
+    value = run_date_stamp() if as_of is None else F.date_format(F.lit(str(as_of)).cast("date"), DAY_PATTERN)
+    return df.withColumn(target, value)

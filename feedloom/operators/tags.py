@@ -193,3 +193,13 @@ SELECT date_trunc('month', creation_date)::DATE AS month, count(*) AS n_question
        count(*) FILTER (WHERE coalesce(answer_count, 0) > 0) AS n_answered, avg(score) AS avg_score
 FROM questions GROUP BY 1
 """
+
+
+def unnest(df: DataFrame, column: str, alias: str) -> DataFrame:
+    """One output row per element of an array column (NULL and empty arrays give none)."""
+    return df.select(*[c for c in df.columns if c != column], F.explode(F.col(column)).alias(alias))
+
+
+def count_by(df: DataFrame, key: str) -> DataFrame:
+    """Rows per value of ``key``, as column ``c``."""
+    return df.groupBy(key).agg(F.count("*").alias("c"))

@@ -146,6 +146,13 @@ def load_feed_files(spark: SparkSession, src: FeedSource, frequency: str, wareho
     return FileLoad(counts=counts, partitions=listing, src=src, catalog=cat)
 
 
+def feed_load_preview(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
+    """The first ``n`` data rows of every delivered file (file_id, line_no, text), as the
+    load job shows them before writing."""
+    src = FeedSource.from_dir(spark, base_dir)
+    return first_rows(src.rows().select("file_id", "line_no", "text"), n)
+
+
 def _fresh_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
     return Warehouse(spark, new_work_dir(spark, purpose), new_label("load"))
 

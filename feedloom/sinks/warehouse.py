@@ -134,6 +134,23 @@ class Warehouse:
         )
 
 
+def list_partitions(warehouse: Warehouse, schema: str) -> DataFrame:
+    """Every partition of every table in a dataset, one row per table and partition."""
+    spark = warehouse.spark
+    db = warehouse.database(schema)
+    if not spark.catalog.databaseExists(db):
+        return spark.createDataFrame([], "table_catalog string, table_schema string, table_name string, partition_id string")
+    out = None
+    for t in spark.catalog.listTables(db):
+        props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {warehouse.qualified(schema, t.name)}").collect()}
+        if GRAIN_PROPERTY not in props:
+            continue
+        p = warehouse.partitions(schema, t.name)
+        out = p if out is None else out.unionByName(p)
+    return out if out is not None else spark.createDataFrame(
+        [], "table_catalog string, table_schema string, table_name string, partition_id string")
+
+
 def append_to_partition(spark: SparkSession, df: DataFrame, table: str, day, partition_col: str = "partition") -> None:
     """Append a whole batch to one named partition of an existing table."""
     out = df.withColumn(partition_col, F.lit(day).cast("date"))

@@ -104,8 +104,11 @@ class FeedSource:
         # text and fields are computed on the line side, below the join: filters that
         # later combine fields with header names then read a column instead of having
         # the parse expression copied into them
+        # lines are first narrowed to the catalog's files (a semi join on file_id) so
+        # that only the selected files are decoded and split
         data = (
             self.raw_lines.where((F.col("line_no") > 1) & ~is_blank_line(F.col("line")))
+            .join(cat.select("file_id"), "file_id", "left_semi")
             .select("file_id", "line_no", line_text(F.col("line")).alias("text"))
             .withColumn("fields", split_fields(F.col("text")))
         )

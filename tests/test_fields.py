@@ -115,3 +115,16 @@ def test_blank_line_on_bytes_matches_text_rule(spark):
     rows = df.select(is_blank_line(F.col("b")).alias("fast"), is_blank(line_text(F.col("b"))).alias("slow")).collect()
     assert [r.fast for r in rows] == [r.slow for r in rows]
     assert [r.fast for r in rows] == [True, True, True, True, False, False, False, False, False, False, True]
+
+
+def test_generic_helpers(spark):
+    from feedloom.functions.dates import parse_load_date, stamp_load_date
+    from feedloom.operators.tags import count_by, unnest
+
+    df = spark.createDataFrame([(1, "20240105", "a|b|a"), (2, "2024-01-05", None), (3, None, "")],
+                               "id int, raw string, tags string")
+    parsed = {r.id: r.fecha_cargue for r in parse_load_date(df, "raw").collect()}
+    assert parsed == {1: datetime.date(2024, 1, 5), 2: None, 3: None}
+    assert {r.fecha_cargue for r in stamp_load_date(df, as_of="2024-03-09").collect()} == {"20240309"}
+    items = unnest(df.withColumn("t", split_tags(F.col("tags"))), "t", "tag")
+    assert sorted((r.tag, r.c) for r in count_by(items, "tag").collect()) == [("", 1), ("a", 2), ("b", 1)]

@@ -121,3 +121,23 @@ def test_ingest_monthly_needs_no_cluster_keys(spark, scratch):
     wh = Warehouse(spark, os.path.join(scratch, "wh"), "t3")
     res = ingest_job.ingest(spark, wh, p, "landing", "monthly_feed", "M")
     assert sorted(r.partition_id for r in res.partitions.collect()) == ["202401", "__NULL__"]
+
+
+def test_preview_first_five_rows(spark):
+    d = data_dir("odd")
+    lines, _, _ = load(d)
+    ft = files_text(lines)
+    exp = {(fid, ln) for fid, ls in ft.items() for ln, _ in data_rows(ls)[:5]}
+    got = {(r.file_id, r.line_no) for r in loads.feed_load_preview(spark, d).collect()}
+    assert got == exp
+
+
+def test_dataset_listing_spans_tables(spark, scratch):
+    from feedloom.sinks.warehouse import list_partitions
+
+    p = _write(os.path.join(scratch, "feed.txt"), FEED)
+    wh = Warehouse(spark, os.path.join(scratch, "wh"), "t4")
+    ingest_job.ingest(spark, wh, p, "landing", "one", "D")
+    ingest_job.ingest(spark, wh, p, "landing", "two", "D")
+    rows = list_partitions(wh, "landing").collect()
+    assert sorted({r.table_name for r in rows}) == ["one", "two"] and len(rows) == 6
