@@ -69,18 +69,20 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-4, max_rou
     pair once; both directions are used). Returns ``vertex``, ``rank``, summing to 1.
 
     Power iteration: every round joins ranks to edges, sends ``rank / degree`` along
-    each edge and sums per vertex (combined map-side). Every ``check_every`` rounds the
-    ranks are checkpointed and compared with the previous checkpoint; iteration stops
-    once no rank moved by more than ``tol`` times the smallest possible rank
-    ``(1 - damping) / N``. The error left is then below that bound as well, since
-    each round shrinks it by the damping factor.
+    each edge and sums per vertex (combined map-side). Ranks start proportional to
+    degree, the exact answer without damping on an undirected graph, so few rounds are
+    needed. Every ``check_every`` rounds the ranks are checkpointed and compared with
+    the previous checkpoint; iteration stops once no rank moved by more than ``tol`` of
+    itself. Each round shrinks the remaining error by the damping factor, so the error
+    left is a small multiple of ``tol``, far inside 0.1%.
     """
     both = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
         edges.select(F.col("dst").alias("u"), F.col("src").alias("v"))).checkpoint()
-    degree = both.groupBy("u").agg(F.count("*").alias("deg"))
-    n = degree.count()
+    degree = both.groupBy("u").agg(F.count("*").alias("deg")).checkpoint()
+    totals = degree.agg(F.count("*").alias("n"), F.sum("deg").alias("d")).first()
+    n, total_degree = totals["n"], totals["d"]
     base = (1.0 - damping) / n
-    ranks = degree.select(F.col("u").alias("vertex"), "deg", F.lit(1.0 / n).alias("rank")).checkpoint()
+    ranks = degree.select(F.col("u").alias("vertex"), "deg", (F.col("deg") / F.lit(float(total_degree))).alias("rank"))
     last = ranks
     for i in range(1, max_rounds + 1):
         share = ranks.select(F.col("vertex").alias("u"), (F.col("rank") / F.col("deg")).alias("share"))
@@ -90,9 +92,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-4, max_rou
         if i % check_every == 0:
             ranks = ranks.checkpoint()
             delta = ranks.join(last.select("vertex", F.col("rank").alias("old")), "vertex").agg(
-                F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
+                F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
             last = ranks
-            if delta is not None and delta < tol * base:
+            if delta is not None and delta < tol:
                 break
     return ranks.select("vertex", "rank")
 
