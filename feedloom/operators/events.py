@@ -169,7 +169,7 @@ def actor_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     return sessionize(df, "actor_id", "created_at", 30).select("actor_id", "session_start", "session_end", "n_events")
 
 
-# ---- reference SQL (DuckDB dialect) for the exactly stated event queries ----------------
+# ---- the same results as SQL statements (DuckDB dialect), for the exactly stated event queries
 # Each computes the same rows as the function of the same purpose above, straight from the
 # repo_events table; the test suite compares the two.
 EVENT_DEDUP_SQL = """

@@ -310,7 +310,7 @@ def duplicate_load_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-# ---- reference SQL (DuckDB dialect) for the request and delivery reports ----------------
+# ---- the same results as SQL statements (DuckDB dialect), for the request and delivery reports
 DUPLICATE_LOAD_REQUESTS_SQL = """
 WITH f AS (SELECT *, first_value(request_id) OVER (
              PARTITION BY path_input, schema_name, table_name, frequency

@@ -146,7 +146,7 @@ def approx_score_quantiles_by_tag(spark: SparkSession, base_dir: str) -> DataFra
     ).select("tag", "n_questions", F.col("q")[0].cast("int").alias("p50"), F.col("q")[1].cast("int").alias("p90"))
 
 
-# ---- reference SQL (DuckDB dialect) for the exactly stated tag queries -----------------
+# ---- the same results as SQL statements (DuckDB dialect), for the exactly stated tag queries
 # Each computes the same rows as the function of the same purpose above, straight from the
 # questions table; the test suite compares the two.
 _ITEMS_SQL = """
