@@ -87,7 +87,7 @@ class FileProfile:
 
 def profile_of(src: FeedSource) -> FileProfile:
     cat = src.catalog()
-    n_rows = src.rows(keep_text=False).groupBy("file_id").agg(F.count("*").alias("n_rows"))
+    n_rows = src.row_counts()
     counts = cat.join(n_rows, "file_id", "left").select(
         "file_id",
         F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
@@ -215,13 +215,11 @@ def load_date_cast(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def load_date_stamp(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily-feed rows stamped with the run's date (session time zone) as load date."""
-    rows = FeedSource.from_dir(spark, base_dir).rows(keep_text=False)
-    return (
-        rows.where(F.col("frequency") == F.lit("D"))
-        .withColumn(LOAD_DATE, dates.run_date_stamp())
-        .groupBy("file_id", LOAD_DATE)
-        .agg(F.count("*").alias("n_rows"))
-    )
+    src = FeedSource.from_dir(spark, base_dir)
+    daily = src.catalog().where(F.col("frequency") == F.lit("D")).select("file_id")
+    # the stamp replaces every row's value, so only the row count of each file matters
+    return src.row_counts().join(daily, "file_id", "left_semi").select(
+        "file_id", dates.run_date_stamp().alias(LOAD_DATE), "n_rows")
 
 
 def feed_timestamp_parse(spark: SparkSession, base_dir: str) -> DataFrame:

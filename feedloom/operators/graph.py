@@ -1,8 +1,9 @@
 """Graph jobs over bipartite link tables: connected components and PageRank.
 
-Both iterate joins and aggregations over an edge DataFrame. Lineage is cut every few
-rounds with ``checkpoint()`` into the cluster's shared checkpoint folder, so a lost
-executor recomputes at most a few rounds, and the plan does not grow with the rounds.
+Both iterate joins and aggregations over an edge DataFrame. Lineage is cut with
+``checkpoint()`` into the cluster's shared checkpoint folder (every round for component
+labels, every few rounds for ranks), so a lost executor recomputes at most a few rounds
+and the plan does not grow with the rounds.
 """
 
 from __future__ import annotations
@@ -14,9 +15,6 @@ from feedloom.functions.tags import split_tags
 from feedloom.operators.events import events
 from feedloom.operators.tags import questions
 
-CHECKPOINT_EVERY = 4
-
-
 def bipartite_components(edges: DataFrame, left_vertices: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Connected components of a bipartite graph, labelled by the smallest left vertex.
 
@@ -33,8 +31,9 @@ def bipartite_components(edges: DataFrame, left_vertices: DataFrame, max_rounds:
         pulled = edges.join(right, "right").groupBy("left").agg(F.min("rlabel").alias("nlabel"))
         new = labels.join(pulled, "left", "left").select(
             "left", F.least("label", F.coalesce("nlabel", "label")).alias("label"))
-        if i % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1:
-            new = new.checkpoint()
+        # labels are one row per vertex: checkpointing them every round keeps each
+        # round's work to one round, and a lost executor costs at most one round
+        new = new.checkpoint()
         changed = new.join(labels.withColumnRenamed("label", "old"), "left").where(F.col("label") != F.col("old")).limit(1).count()
         labels = new
         if changed == 0:

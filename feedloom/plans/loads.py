@@ -53,7 +53,7 @@ class FileLoad:
     catalog: DataFrame
 
     def profile(self) -> DataFrame:
-        n_rows = self.src.rows(catalog=self.catalog, keep_text=False).groupBy("file_id").agg(F.count("*").alias("n_rows"))
+        n_rows = self.src.row_counts()
         return self.catalog.join(n_rows, "file_id", "left").select(
             "file_id", F.coalesce("n_rows", F.lit(0)).alias("n_rows"), F.size("names").alias("n_columns"))
 

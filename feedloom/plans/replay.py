@@ -70,7 +70,7 @@ def resolve_requests(requests: DataFrame, src: FeedSource, prior_grains: DataFra
     the file), accepted and reason.
     """
     cat = src.catalog().select(F.col("path").alias("path_input"), "file_id", "names")
-    n_rows = src.rows(keep_text=False).groupBy("file_id").agg(F.count("*").alias("n_rows"))
+    n_rows = src.row_counts()
     req = (
         requests.withColumn("grain", dates.frequency_grain(F.col("frequency")))
         .join(src.broadcastable(cat), "path_input", "left")

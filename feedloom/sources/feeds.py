@@ -93,6 +93,14 @@ class FeedSource:
             self._catalog_small = broadcast_if_small(full) is not full
         return F.broadcast(catalog) if self._catalog_small else catalog
 
+    def row_counts(self) -> DataFrame:
+        """file_id, n_rows: data rows per file (line 2 on, blank lines skipped), counted on
+        the raw bytes without decoding or splitting, combined map-side."""
+        return (
+            self.raw_lines.where((F.col("line_no") > 1) & ~is_blank_line(F.col("line")))
+            .groupBy("file_id").agg(F.count("*").alias("n_rows"))
+        )
+
     # ---- one row per data line ----------------------------------------------------
     def rows(self, catalog: DataFrame | None = None, keep_text: bool = True) -> DataFrame:
         """Data rows of every file: line 2 on, blank lines skipped, fields split.
