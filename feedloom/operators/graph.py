@@ -12,9 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions.tags import split_tags
+from feedloom.session import BROADCAST_LIMIT_BYTES
 from feedloom.operators.events import events
 from feedloom.operators.tags import questions
 
+def vertex_bytes(df: DataFrame, key: str) -> int:
+    """Upper bound of one (key, value) row's size: the longest key plus 32 bytes."""
+    t = df.schema[key].dataType.simpleString()
+    if t == "string":
+        longest = df.agg(F.max(F.octet_length(key))).first()[0] or 0
+        return int(longest) + 32
+    return 48
+
+
 def bipartite_components(edges: DataFrame, left_vertices: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Connected components of a bipartite graph, labelled by the smallest left vertex.
 
@@ -25,9 +35,11 @@ def bipartite_components(edges: DataFrame, left_vertices: DataFrame, max_rounds:
     vertex with very many edges is reduced in parallel. It stops when no label changes.
     Returns ``left``, ``label``.
     """
-    labels = left_vertices.select("left", F.col("left").alias("label")).distinct()
+    labels = left_vertices.select("left", F.col("left").alias("label")).distinct().checkpoint()
+    n_left = labels.count()
+    small = n_left * 2 * vertex_bytes(labels, "left") <= BROADCAST_LIMIT_BYTES
     for i in range(max_rounds):
-        right = edges.join(labels, "left").groupBy("right").agg(F.min("label").alias("rlabel"))
+        right = edges.join(F.broadcast(labels) if small else labels, "left").groupBy("right").agg(F.min("label").alias("rlabel"))
         pulled = edges.join(right, "right").groupBy("left").agg(F.min("rlabel").alias("nlabel"))
         new = labels.join(pulled, "left", "left").select(
             "left", F.least("label", F.coalesce("nlabel", "label")).alias("label"))
@@ -81,12 +93,21 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-4, max_rou
     totals = degree.agg(F.count("*").alias("n"), F.sum("deg").alias("d")).first()
     n, total_degree = totals["n"], totals["d"]
     base = (1.0 - damping) / n
-    ranks = degree.select(F.col("u").alias("vertex"), "deg", (F.col("deg") / F.lit(float(total_degree))).alias("rank"))
+    # one (vertex key, double) row per vertex: with N known, the per-round shares are
+    # broadcast when N rows of at most VERTEX_BYTES fit the limit, so the edge table is
+    # never shuffled; larger graphs use a shuffle join
+    small = n * vertex_bytes(degree, "u") <= BROADCAST_LIMIT_BYTES
+    vertices = degree.select(F.col("u").alias("vertex"), "deg")
+    ranks = vertices.select("vertex", "deg", (F.col("deg") / F.lit(float(total_degree))).alias("rank"))
     last = ranks
     for i in range(1, max_rounds + 1):
+        # each round reads the previous ranks once (for the shares) and joins the sums
+        # onto the fixed vertex table, so the plan grows by one round per round
         share = ranks.select(F.col("vertex").alias("u"), (F.col("rank") / F.col("deg")).alias("share"))
+        if small:
+            share = F.broadcast(share)
         contrib = both.join(share, "u").groupBy("v").agg(F.sum("share").alias("s"))
-        ranks = ranks.select("vertex", "deg").join(contrib.withColumnRenamed("v", "vertex"), "vertex", "left").select(
+        ranks = vertices.join(contrib.withColumnRenamed("v", "vertex"), "vertex", "left").select(
             "vertex", "deg", (F.lit(base) + F.lit(damping) * F.coalesce("s", F.lit(0.0))).alias("rank"))
         if i % check_every == 0:
             ranks = ranks.checkpoint()
