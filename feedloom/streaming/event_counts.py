@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.session import new_work_dir
@@ -10,20 +10,42 @@ from feedloom.sources.streams import read_table_stream
 from feedloom.streaming.changelog import changelog_writer, latest_state, run_available
 
 
+EPOCH = "1970-01-01 00:00:00"
+
+
+def wall_clock_instant(ts_ntz: Column) -> Column:
+    """A zone-less timestamp as the instant with the same reading in UTC.
+
+    Watermarks need zoned timestamps; reading the wall clock as UTC (rather than in
+    the session zone) keeps hour windows on whole wall-clock hours with no daylight
+    saving gaps.
+    """
+    epoch = F.lit(EPOCH).cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, ts_ntz))
+
+
+def wall_clock(instant: Column) -> Column:
+    """Inverse of ``wall_clock_instant``."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit(EPOCH).cast("timestamp_ntz"))
+
+
 def hourly_counts(stream: DataFrame, max_delay: str = "3 days") -> DataFrame:
-    """Events per hour window and type: events arriving more than ``max_delay`` after
-    they happened are dropped, repeats are dropped once per event_id while the
-    watermark (``max_delay`` behind the latest event time) keeps them in state."""
-    # watermarks need a zoned timestamp: track event time on a cast copy, and bucket
-    # hours on the wall-clock value itself so windows align to whole local hours
+    """Events per hour window and type.
+
+    Events arriving more than ``max_delay`` after they happened are dropped; repeats
+    are dropped once per event_id while the watermark (``max_delay`` behind the latest
+    event time) keeps them in state. Grouping by an event-time window lets the same
+    watermark evict finished hours, so state stays bounded on an endless stream.
+    """
     return (
         stream.select("event_id", "event_type", "created_at", "received_at")
         .where(F.col("received_at") <= F.col("created_at") + F.expr(f"INTERVAL {max_delay}"))
-        .withColumn("event_time", F.col("created_at").cast("timestamp"))
+        .withColumn("event_time", wall_clock_instant(F.col("created_at")))
         .withWatermark("event_time", max_delay)
         .dropDuplicatesWithinWatermark(["event_id"])
-        .groupBy(F.date_trunc("hour", F.col("created_at")).cast("timestamp_ntz").alias("window_start"), "event_type")
+        .groupBy(F.window("event_time", "1 hour"), "event_type")
         .agg(F.count("*").alias("n_events"))
+        .select(wall_clock(F.col("window.start")).alias("window_start"), "event_type", "n_events")
     )
 
 
