@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from feedloom.functions import dates
 from feedloom.functions.fields import header_names, split_fields
 from feedloom.functions.text import is_blank_line, is_valid_utf8, line_text
-from feedloom.session import broadcast_if_small
+from feedloom.session import BROADCAST_LIMIT_BYTES, broadcast_if_small
 from feedloom.sources.tables import read_table
 
 
@@ -32,15 +32,17 @@ class FeedSource:
     feeds: DataFrame
     files: DataFrame
     raw_lines: DataFrame
+    broadcast_limit: int = BROADCAST_LIMIT_BYTES
     _catalog: DataFrame | None = field(default=None, repr=False)
     _catalog_small: bool | None = field(default=None, repr=False)
 
     @classmethod
-    def from_dir(cls, spark: SparkSession, base_dir: str) -> "FeedSource":
+    def from_dir(cls, spark: SparkSession, base_dir: str, broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> "FeedSource":
         return cls(
             feeds=read_table(spark, base_dir, "feeds"),
             files=read_table(spark, base_dir, "feed_files"),
             raw_lines=read_table(spark, base_dir, "feed_lines"),
+            broadcast_limit=broadcast_limit,
         )
 
     # ---- lines -------------------------------------------------------------------
@@ -90,7 +92,7 @@ class FeedSource:
         when the full catalog's measured size is within the limit."""
         if self._catalog_small is None:
             full = self.catalog()
-            self._catalog_small = broadcast_if_small(full) is not full
+            self._catalog_small = broadcast_if_small(full, self.broadcast_limit) is not full
         return F.broadcast(catalog) if self._catalog_small else catalog
 
     def row_counts(self) -> DataFrame:

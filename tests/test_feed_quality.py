@@ -185,3 +185,20 @@ def test_customer_upsert_in_two_batches_equals_one(spark, feed, scratch):
     assert first.count() > 0 and a == b
     keys = one.groupBy("id_type", "id_number").count().where("count > 1").count()
     assert keys == 0
+
+
+def test_rows_identical_without_broadcast(spark):
+    from feedloom.sources.feeds import FeedSource
+
+    d = data_dir("odd")
+    small = FeedSource.from_dir(spark, d)
+    big = FeedSource.from_dir(spark, d, broadcast_limit=0)
+    cols = ["file_id", "line_no", "fields", "names"]
+    a = small.rows(keep_text=False)
+    b = big.rows(keep_text=False)
+    # the feed registry is always broadcast; the catalog only when it is small enough
+    def hints(df):
+        return df._jdf.queryExecution().analyzed().toString().count("strategy=broadcast")
+
+    assert hints(b) < hints(a)
+    assert sorted(map(tuple, a.select(*cols).collect())) == sorted(map(tuple, b.select(*cols).collect()))
