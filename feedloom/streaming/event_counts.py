@@ -2,33 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.functions.dates import wall_clock, wall_clock_instant
 from feedloom.session import new_work_dir
 from feedloom.sources.streams import read_table_stream
 from feedloom.streaming.changelog import changelog_writer, latest_state, run_available
 
 
-EPOCH = "1970-01-01 00:00:00"
-
-
-def wall_clock_instant(ts_ntz: Column) -> Column:
-    """A zone-less timestamp as the instant with the same reading in UTC.
-
-    Watermarks need zoned timestamps; reading the wall clock as UTC (rather than in
-    the session zone) keeps hour windows on whole wall-clock hours with no daylight
-    saving gaps.
-    """
-    epoch = F.lit(EPOCH).cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, ts_ntz))
-
-
-def wall_clock(instant: Column) -> Column:
-    """Inverse of ``wall_clock_instant``."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit(EPOCH).cast("timestamp_ntz"))
-
-
 def hourly_counts(stream: DataFrame, max_delay: str = "3 days") -> DataFrame:
     """Events per hour window and type.
 
