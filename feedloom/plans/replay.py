@@ -380,10 +380,9 @@ def materialize(df: DataFrame, table: str, cache: bool = True) -> DataFrame:
     return snap.cache() if cache else snap
 
 
-def query_materialize(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Replay all requests, then save the partition listing of each target dataset as a
-    named table in that dataset; the cached snapshots are returned together."""
-    replay = replay_all(spark, base_dir, "materialize")
+def materialize_listings(replay: Replay) -> DataFrame:
+    """Save each target dataset's partition listing as the table ``partition_listing``
+    in that dataset, and return the cached snapshots together."""
     listing = replay.partition_listing()
     out = None
     for schema in sorted({s for s, _ in replay.targets()}):
@@ -393,6 +392,12 @@ def query_materialize(spark: SparkSession, base_dir: str) -> DataFrame:
     return out if out is not None else listing
 
 
+def query_materialize(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replay all requests, then save the partition listing of each target dataset as a
+    named table in that dataset; the cached snapshots are returned together."""
+    return materialize_listings(replay_all(spark, base_dir, "materialize"))
+
+
 def load_replay_restart(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replay all requests day by day, stopping twice mid-way (once after writing rows
     but before recording them) and restarting from the progress log each time; the
