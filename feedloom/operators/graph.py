@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions.tags import split_tags
-from feedloom.session import BROADCAST_LIMIT_BYTES
+from feedloom.session import BROADCAST_LIMIT_BYTES, use_shared_checkpoints
 from feedloom.operators.events import events
 from feedloom.operators.tags import questions
 
@@ -56,6 +56,7 @@ def bipartite_components(edges: DataFrame, left_vertices: DataFrame, max_rounds:
 def repo_actor_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Actors grouped into communities linked through the repositories they act on;
     each component is labelled by its smallest actor id."""
+    use_shared_checkpoints(spark)
     ev = events(spark, base_dir).select(F.col("actor.id").alias("left"), F.col("repository.url").alias("right"))
     actors = ev.where(F.col("left").isNotNull()).select("left").distinct().checkpoint()
     edges = ev.where(F.col("left").isNotNull() & F.col("right").isNotNull()).distinct().checkpoint()
@@ -66,6 +67,7 @@ def repo_actor_components(spark: SparkSession, base_dir: str) -> DataFrame:
 def tag_graph_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tags grouped into components linked by shared questions; each component is
     labelled by its smallest tag by code point."""
+    use_shared_checkpoints(spark)
     q = questions(spark, base_dir).select("question_id", F.explode(split_tags(F.col("tags"))).alias("tag"))
     items = q.where(F.col("tag") != F.lit(""))
     edges = items.select(F.col("tag").alias("left"), F.col("question_id").alias("right")).distinct().checkpoint()
@@ -122,6 +124,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-4, max_rou
 def actor_repo_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
     """PageRank of actors and repositories on the graph linking actors to the
     repositories they act on (one undirected edge per distinct pair)."""
+    use_shared_checkpoints(spark)
     ev = events(spark, base_dir).where(F.col("actor.id").isNotNull() & F.col("repository.url").isNotNull())
     edges = ev.select(
         F.concat(F.lit("a:"), F.col("actor.id").cast("string")).alias("src"),

@@ -28,6 +28,13 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def use_shared_checkpoints(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint()`` write below the session's shared folder when the
+    SparkContext has no checkpoint folder of its own yet."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/feedloom/{purpose}/{uuid.uuid4().hex}"
