@@ -35,6 +35,7 @@ class FeedSource:
     broadcast_limit: int = BROADCAST_LIMIT_BYTES
     _catalog: DataFrame | None = field(default=None, repr=False)
     _catalog_small: bool | None = field(default=None, repr=False)
+    _row_counts: DataFrame | None = field(default=None, repr=False)
 
     @classmethod
     def from_dir(cls, spark: SparkSession, base_dir: str, broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> "FeedSource":
@@ -98,10 +99,13 @@ class FeedSource:
     def row_counts(self) -> DataFrame:
         """file_id, n_rows: data rows per file (line 2 on, blank lines skipped), counted on
         the raw bytes without decoding or splitting, combined map-side."""
-        return (
-            self.raw_lines.where((F.col("line_no") > 1) & ~is_blank_line(F.col("line")))
-            .groupBy("file_id").agg(F.count("*").alias("n_rows"))
-        )
+        if self._row_counts is None:
+            # one row per file, reused by every batch of a replay: cached like the catalog
+            self._row_counts = (
+                self.raw_lines.where((F.col("line_no") > 1) & ~is_blank_line(F.col("line")))
+                .groupBy("file_id").agg(F.count("*").alias("n_rows"))
+            ).cache()
+        return self._row_counts
 
     # ---- one row per data line ----------------------------------------------------
     def rows(self, catalog: DataFrame | None = None, keep_text: bool = True) -> DataFrame:
