@@ -47,7 +47,6 @@ def test_write_to_partition_uses_period(spark):
     by_id = {f["file_id"]: f for f in files}
     for r in rows:
         name = by_id[r.file_id]["path"].rsplit("/", 1)[1]
-        digits = name.split("_")[-2] if name.endswith("_v2.txt") else name.split("_")[-2]
         assert r.partition.strftime("%Y%m%d") in name
         assert r.n_rows == len(data_rows(ft[r.file_id]))
     assert len({r.file_id for r in rows}) == len(rows)
