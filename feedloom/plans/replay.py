@@ -182,9 +182,29 @@ class Replay:
                 F.when(F.col("accepted"), F.col("n_rows")).otherwise(F.lit(0)).cast("long").alias("rows_appended"),
             )
             outcome.write.mode("append").parquet(self.progress_path)
+            self._record_listings([(t["schema_name"], t["table_name"]) for t in targets], batch_id)
         finally:
             resolved.unpersist()
 
+    @property
+    def listings_path(self) -> str:
+        return f"{self.state_dir}/listings"
+
+    def _record_listings(self, targets: list[tuple[str, str]], batch_id: int) -> None:
+        """After a committed batch, record the partition listing of every target it
+        loaded, read from the tables' metadata, as the load job lists them after a write."""
+        out = None
+        for schema, table in targets:
+            p = self.warehouse.partitions(schema, table)
+            out = p if out is None else out.unionByName(p)
+        if out is not None:
+            out.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(self.listings_path)
+
+    def listings(self) -> DataFrame:
+        """Partition listings recorded after each committed batch (batch_id, table_catalog,
+        table_schema, table_name, partition_id)."""
+        return self.spark.read.parquet(self.listings_path)
+
     def _append_target(self, accepted: DataFrame, schema: str, table: str, grain: str, batch_id: int) -> None:
         mine = accepted.where((F.col("schema_name") == F.lit(schema)) & (F.col("table_name") == F.lit(table)))
         if self.reload_paths:
@@ -399,18 +419,18 @@ def query_materialize(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_replay_restart(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Replay all requests day by day, stopping twice mid-way (once after writing rows
-    but before recording them) and restarting from the progress log each time; the
-    final tables equal one uninterrupted replay."""
+    """Replay all requests one at a time, recording progress after each, stopping twice
+    mid-way (each time after writing a request's rows but before recording it) and
+    restarting from the progress log; the final tables equal one uninterrupted replay."""
     replay = new_replay(spark, base_dir, "replay_restart")
     requests = _requests(spark, base_dir)
     for stop in (1, 2):
         try:
-            replay.run(requests, batch_by="day", stop_at_batch=stop)
+            replay.run(requests, batch_by="request", stop_at_batch=stop)
         except SimulatedStop:
             pass
         replay = Replay(spark, replay.src, replay.warehouse, replay.state_dir)
-    replay.run(requests, batch_by="day")
+    replay.run(requests, batch_by="request")
     return replay.partition_counts()
 
 
