@@ -240,6 +240,7 @@ def feed_timestamp_parse(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_file_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Days from the end of each file's period to the calendar date it was delivered."""
     files = read_table(spark, base_dir, "feed_files")
+    # the feed registry holds one row per feed, a handful at any scale
     feeds = F.broadcast(read_table(spark, base_dir, "feeds").select("feed_id", "feed_name"))
     period = dates.file_period(F.col("path"), F.col("feed_name"))
     return (

@@ -278,8 +278,8 @@ class Replay:
     def visible(self, schema: str, table: str) -> DataFrame:
         """The target's rows from committed batches only."""
         t = self.spark.table(self.warehouse.qualified(schema, table))
-        return t.join(F.broadcast(self.committed_batches()).withColumnRenamed("batch_id", "_batch"),
-                      "_batch", "left_semi")
+        committed = broadcast_if_small(self.committed_batches().withColumnRenamed("batch_id", "_batch"))
+        return t.join(committed, "_batch", "left_semi")
 
     def partition_counts(self) -> DataFrame:
         out = None

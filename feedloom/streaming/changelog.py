@@ -13,6 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.session import broadcast_if_small
+
 
 def changelog_writer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -32,7 +34,7 @@ def latest_state(spark: SparkSession, path: str, key: list[str], schema: str) ->
             return spark.createDataFrame([], schema)
         raise
     attempts = log.groupBy("_batch").agg(F.min("_attempt").alias("_attempt"))
-    log = log.join(F.broadcast(attempts), ["_batch", "_attempt"], "left_semi")
+    log = log.join(broadcast_if_small(attempts), ["_batch", "_attempt"], "left_semi")
     values = [c for c in log.columns if c not in key and c not in ("_batch", "_attempt")]
     return log.groupBy(*key).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("v")).select(*key, "v.*")
 
