@@ -31,7 +31,7 @@ from __future__ import annotations
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -123,7 +123,6 @@ class Replay:
     warehouse: Warehouse
     state_dir: str
     reload_paths: bool = False
-    _targets: dict = field(default_factory=dict, repr=False)
 
     # ---- progress log ----------------------------------------------------------------
     @property
@@ -237,7 +236,6 @@ class Replay:
             self._overwrite_paths(out, schema, table, grain)
         else:
             self.warehouse.append(out, schema, table, grain, PARTITION, DAILY_REQUIRED if grain == dates.DAY else ())
-        self._targets[(schema, table)] = grain
 
     def _overwrite_paths(self, out: DataFrame, schema: str, table: str, grain: str) -> None:
         """Replace, per reloaded file, everything an earlier batch wrote for it.
@@ -309,20 +307,26 @@ class Replay:
         done = self.outcomes().select("request_id")
         pending = requests.join(done, "request_id", "left_anti")
         if batch_by == "all":
-            keyed = pending.withColumn("_key", F.lit(0))
-        elif batch_by in ("day", "month"):
-            keyed = pending.withColumn("_key", F.date_format("requested_at", "yyyyMMdd" if batch_by == "day" else "yyyyMM").cast("long"))
-        elif batch_by == "request":
-            keyed = pending.withColumn("_key", F.col("request_id"))
-        else:
+            self.apply(pending, stop_before_commit=(stop_at_batch == 0))
+            return
+        if batch_by not in ("day", "month", "request"):
             raise ValueError(f"unknown batch_by {batch_by!r}")
-        if batch_by == "request":
-            keys = [r["_key"] for r in keyed.select("_key", *ORDER).orderBy(*ORDER).collect()]
-        else:
-            keys = [r["_key"] for r in keyed.select("_key").distinct().orderBy("_key").collect()]
-        for i, key in enumerate(keys):
-            batch = keyed.where(F.col("_key") == F.lit(key)).drop("_key")
-            self.apply(batch, stop_before_commit=(stop_at_batch == i))
+        fmt = "yyyyMM" if batch_by == "month" else "yyyyMMdd"
+        keyed = pending.withColumn("_period", F.date_format("requested_at", fmt).cast("long"))
+        periods = [r["_period"] for r in keyed.select("_period").distinct().orderBy("_period").collect()]
+        i = 0
+        for period in periods:
+            in_period = keyed.where(F.col("_period") == F.lit(period)).drop("_period")
+            if batch_by != "request":
+                self.apply(in_period, stop_before_commit=(stop_at_batch == i))
+                i += 1
+                continue
+            # one request at a time; only one day's request ids reach the driver at once
+            ids = [r["request_id"] for r in in_period.select("request_id", *ORDER).orderBy(*ORDER).collect()]
+            for request_id in ids:
+                self.apply(in_period.where(F.col("request_id") == F.lit(request_id)),
+                           stop_before_commit=(stop_at_batch == i))
+                i += 1
 
 
 # ---- jobs -----------------------------------------------------------------------------------
