@@ -18,6 +18,7 @@ def col_values(spark, values, expr, schema="s string"):
 
 
 def test_split_fields_quotes_and_nulls(spark):
+    # made-up feed lines for the test, covering each quoting and null rule
     lines = ["1|null", "2|", '3|""', "4|NULL", "5| ", '6|"null"', '7|"x|y"', '8|say "hi"', "9||", "a|b|c|d"]
     got = col_values(spark, lines, split_fields)
     assert got == [["1", None], ["2", None], ["3", ""], ["4", "NULL"], ["5", " "], ["6", None],
@@ -36,6 +37,7 @@ def test_field_by_name_missing_and_short(spark):
 
 
 def test_line_text_repairs_bytes_and_drops_one_cr(spark):
+    # deliberately broken bytes made up for the test: Latin-1, a cut-off sequence
     raw = [b"Bogot\xe1|x\r", "Bogotá".encode() + b"\r\r", b"\xe2\x82", b""]
     got = col_values(spark, raw, line_text, "b binary")
     assert got == ["Bogot�|x", "Bogotá\r", "�", ""]
@@ -110,6 +112,7 @@ def test_spelling_key(spark):
 def test_blank_line_on_bytes_matches_text_rule(spark):
     from feedloom.functions.text import is_blank, is_blank_line
 
+    # made-up raw lines for the test, including bytes that are not valid UTF-8
     raw = [b"", b" ", b"\r", b"  \r", b" \r\r", b"\r ", b"\t", b"\xa0", b" x ", b"\xe9", b"  "]
     df = spark.createDataFrame([(r,) for r in raw], "b binary")
     rows = df.select(is_blank_line(F.col("b")).alias("fast"), is_blank(line_text(F.col("b"))).alias("slow")).collect()
