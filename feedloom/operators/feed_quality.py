@@ -97,8 +97,11 @@ def profile_of(src: FeedSource) -> FileProfile:
 
 
 def feed_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows (blank lines excluded) and header columns of every delivered file."""
-    return profile_of(FeedSource.from_dir(spark, base_dir)).counts
+    """Rows (blank lines excluded) and header columns of every delivered file; the
+    inferred schema of every file is written alongside as a report table."""
+    profile = profile_of(FeedSource.from_dir(spark, base_dir))
+    _write_side_table(spark, profile.schema, "file_schema")
+    return profile.counts
 
 
 def feed_schema_drift(spark: SparkSession, base_dir: str) -> DataFrame:

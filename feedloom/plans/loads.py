@@ -51,6 +51,7 @@ class FileLoad:
     partitions: DataFrame
     src: FeedSource
     catalog: DataFrame
+    bits: DataFrame
 
     def profile(self) -> DataFrame:
         n_rows = self.src.row_counts()
@@ -58,13 +59,20 @@ class FileLoad:
             "file_id", F.coalesce("n_rows", F.lit(0)).alias("n_rows"), F.size("names").alias("n_columns"))
 
     def schema(self) -> DataFrame:
-        return column_bits_of(self.src, self.catalog).select(
+        return self.bits.select(
             "file_id", (F.col("pos0") + 1).alias("position"), "name",
             T.resolve_type(F.col("bits"), F.col("digits")).alias("data_type"))
 
     def preview(self, n: int = 5) -> DataFrame:
         return first_rows(self.src.rows(catalog=self.catalog).select("file_id", "line_no", "text"), n)
 
+    def write_reports(self, path: str) -> None:
+        """Write the profile, schema and preview of every input as Parquet tables
+        ``profile``, ``schema`` and ``preview`` below ``path``."""
+        self.profile().write.mode("errorifexists").parquet(f"{path}/profile")
+        self.schema().write.mode("errorifexists").parquet(f"{path}/schema")
+        self.preview().write.mode("errorifexists").parquet(f"{path}/preview")
+
 
 def first_rows(rows: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` rows of every file by line number.
@@ -93,7 +101,8 @@ def load_feed_files(spark: SparkSession, src: FeedSource, frequency: str, wareho
     cat = src.catalog().where(F.col("frequency") == F.lit(frequency))
     for name in required:
         cat = cat.where(has_name(F.col("names"), name))
-    bits = column_bits_of(src, cat).join(cat.select("file_id", "feed_id", "dataset_name", "feed_table"), "file_id")
+    file_bits = column_bits_of(src, cat).cache()  # one row per (file, column); reused by the schema report
+    bits = file_bits.join(cat.select("file_id", "feed_id", "dataset_name", "feed_table"), "file_id")
     # one small row per (target, column): collected to plan the per-target select
     target_columns = (
         bits.groupBy("dataset_name", "feed_table", "name")
@@ -143,7 +152,7 @@ def load_feed_files(spark: SparkSession, src: FeedSource, frequency: str, wareho
     if counts is None:
         counts = spark.createDataFrame([], "file_id bigint, partition date, n_rows bigint")
         listing = spark.createDataFrame([], "table_catalog string, table_schema string, table_name string, partition_id string")
-    return FileLoad(counts=counts, partitions=listing, src=src, catalog=cat)
+    return FileLoad(counts=counts, partitions=listing, src=src, catalog=cat, bits=file_bits)
 
 
 def feed_load_preview(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
@@ -159,18 +168,25 @@ def _fresh_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
 
 def daily_feed_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load every daily-feed file into day-partitioned tables keyed by its load date and
-    clustered by id_type, city; rows per file and partition, read back from the tables."""
+    clustered by id_type, city; the profile, schema and first rows of every input are
+    written as report tables; returns rows per file and partition, read back from the
+    tables."""
     src = FeedSource.from_dir(spark, base_dir)
-    result = load_feed_files(spark, src, "D", _fresh_warehouse(spark, "daily_load"),
+    warehouse = _fresh_warehouse(spark, "daily_load")
+    result = load_feed_files(spark, src, "D", warehouse,
                              required=(LOAD_DATE, *DAILY_CLUSTER), cluster_by=DAILY_CLUSTER)
+    result.write_reports(f"{warehouse.root}/_reports")
     return result.counts
 
 
 def monthly_feed_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load every monthly-feed file into month-partitioned tables keyed by the first day
-    of its load month; rows per file and partition, read back from the tables."""
+    of its load month; the profile, schema and first rows of every input are written as
+    report tables; returns rows per file and partition, read back from the tables."""
     src = FeedSource.from_dir(spark, base_dir)
-    result = load_feed_files(spark, src, "M", _fresh_warehouse(spark, "monthly_load"), required=(LOAD_DATE,))
+    warehouse = _fresh_warehouse(spark, "monthly_load")
+    result = load_feed_files(spark, src, "M", warehouse, required=(LOAD_DATE,))
+    result.write_reports(f"{warehouse.root}/_reports")
     return result.counts
 
 

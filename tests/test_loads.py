@@ -140,3 +140,20 @@ def test_dataset_listing_spans_tables(spark, scratch):
     ingest_job.ingest(spark, wh, p, "landing", "two", "D")
     rows = list_partitions(wh, "landing").collect()
     assert sorted({r.table_name for r in rows}) == ["one", "two"] and len(rows) == 6
+
+
+def test_load_reports_written(spark, scratch):
+    from feedloom.sources.feeds import FeedSource
+
+    d = data_dir("sf0.001")
+    src = FeedSource.from_dir(spark, d)
+    wh = Warehouse(spark, os.path.join(scratch, "wh"), "t5")
+    res = loads.load_feed_files(spark, src, "M", wh)
+    res.write_reports(os.path.join(scratch, "reports"))
+    profile = spark.read.parquet(os.path.join(scratch, "reports", "profile")).collect()
+    schema = spark.read.parquet(os.path.join(scratch, "reports", "schema")).collect()
+    preview = spark.read.parquet(os.path.join(scratch, "reports", "preview"))
+    assert {r.file_id for r in profile} == {r.file_id for r in res.counts.collect()} | {
+        r.file_id for r in profile if r.n_rows == 0}
+    assert len(schema) == sum(r.n_columns for r in profile)
+    assert preview.groupBy("file_id").count().where("count > 5").count() == 0
