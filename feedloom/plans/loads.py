@@ -64,7 +64,7 @@ class FileLoad:
             T.resolve_type(F.col("bits"), F.col("digits")).alias("data_type"))
 
     def preview(self, n: int = 5) -> DataFrame:
-        return first_rows(self.src.rows(catalog=self.catalog).select("file_id", "line_no", "text"), n)
+        return first_rows(self.src.data_lines(self.catalog), n)
 
     def write_reports(self, path: str) -> None:
         """Write the profile, schema and preview of every input as Parquet tables
@@ -159,7 +159,7 @@ def feed_load_preview(spark: SparkSession, base_dir: str, n: int = 5) -> DataFra
     """The first ``n`` data rows of every delivered file (file_id, line_no, text), as the
     load job shows them before writing."""
     src = FeedSource.from_dir(spark, base_dir)
-    return first_rows(src.rows().select("file_id", "line_no", "text"), n)
+    return first_rows(src.data_lines(), n)
 
 
 def _fresh_warehouse(spark: SparkSession, purpose: str) -> Warehouse:

@@ -107,6 +107,16 @@ class FeedSource:
             ).cache()
         return self._row_counts
 
+    def data_lines(self, catalog: DataFrame | None = None) -> DataFrame:
+        """file_id, line_no, text of the data lines (line 2 on, non-blank) of the
+        catalog's files, decoded but not split."""
+        cat = self.broadcastable(catalog if catalog is not None else self.catalog())
+        return (
+            self.raw_lines.where((F.col("line_no") > 1) & ~is_blank_line(F.col("line")))
+            .join(cat.select("file_id"), "file_id", "left_semi")
+            .select("file_id", "line_no", line_text(F.col("line")).alias("text"))
+        )
+
     # ---- one row per data line ----------------------------------------------------
     def rows(self, catalog: DataFrame | None = None, keep_text: bool = True) -> DataFrame:
         """Data rows of every file: line 2 on, blank lines skipped, fields split.
