@@ -29,7 +29,7 @@ from feedloom.sources.tables import read_table
 #: contractions, words, numbers, other characters and white space are encoded separately
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: pieces and token pairs a worker remembers
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 19
 
 
 class Encoder(dict):
@@ -39,10 +39,12 @@ class Encoder(dict):
         super().__init__()
         self.tokens = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, table.splitlines())}
         self.ranks = {token.decode("latin-1"): rank for rank, token in self.tokens.items()}
-        self.automaton = ahocorasick.Automaton()
+        self.width = max(map(len, self.ranks))
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for token in self.ranks:
-            self.automaton.add_word(token, token)
-        self.automaton.make_automaton()
+            self.automaton.add_word(token)
+        #: the longest token that begins a longer one
+        self.shorter = {t: next((t[:k] for k in range(len(t) - 1, 0, -1) if t[:k] in self.ranks), None) for t in self.ranks}
         self.fits = lru_cache(REMEMBERED)(self._fits)
 
     def _fits(self, left: str, right: str) -> bool:
@@ -65,20 +67,27 @@ class Encoder(dict):
             self[piece] = ids
         return ids
 
+    def _longest(self, text: str) -> str:
+        """The longest token that ``text`` begins with."""
+        size = self.automaton.longest_prefix(text)
+        return text[:size] if text[:size] in self.ranks else self._longest(text[:size - 1])
+
     def _tokens(self, text: str) -> list[str]:
-        untried: list[list[str]] = [[] for _ in text]
-        for end, token in self.automaton.iter(text):
-            untried[end + 1 - len(token)].append(token)  # the longest of a position is last
         out: list[str] = []
+        untried: dict[int, str | None] = {}  # the next shorter token where one was taken back
         at = 0
         while at < len(text):
-            if not untried[at]:
-                at -= len(out.pop())
-                continue
-            token = untried[at].pop()
-            if not out or self.fits(out[-1], token):
+            token = untried[at] if at in untried else self._longest(text[at:at + self.width])
+            while token and out and not self.fits(out[-1], token):
+                token = self.shorter[token]
+            if token:
                 out.append(token)
                 at += len(token)
+            else:
+                untried[at] = None
+                token = out.pop()
+                at -= len(token)
+                untried[at] = self.shorter[token]
         return out
 
     def encode(self, text: str, pattern: regex.Pattern) -> np.ndarray:
