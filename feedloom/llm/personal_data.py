@@ -85,11 +85,11 @@ def _discovered(seeds: DataFrame, tokens: DataFrame) -> DataFrame:
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Find personal data in every text.
 
-    Returns one row per input row: the id and ``spans``, an array of ``kind`` (email, ip,
+    Returns one row per input row: the id, ``text_hash`` (``xxhash64`` of the text, which
+    tells rows apart that repeat an id) and ``spans``, an array of ``kind`` (email, ip,
     card, phone, or id for an identifier found by context), ``start`` and ``end`` (code
     points, end exclusive), by kind in that order, then start. Matches of one pattern do
-    not overlap; ids never overlap another kind. Null and empty texts have no spans, and
-    rows that repeat an id are told apart by their texts.
+    not overlap; ids never overlap another kind. Null and empty texts have no spans.
     """
     source = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).withColumn("digest", F.xxhash64("text"))
     base = saved(_matches(source, "email", EMAIL, "@").union(_matches(source, "ip", IP, r"[0-9]\.[0-9]"))
@@ -104,7 +104,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         F.sort_array(F.collect_list(F.struct(rank.alias("rank"), "start", "end", "kind"))).alias("spans"))
     kind = "array<struct<kind: string, start: bigint, end: bigint>>"
     return source.select("id", "digest").join(spans, F.col("id").eqNullSafe(F.col("key")) & (source["digest"] == spans["digest"]), "left").select(
-        F.col("id").alias(id_col),
+        F.col("id").alias(id_col), source["digest"].alias("text_hash"),
         F.coalesce(F.transform("spans", lambda s: F.struct(s["kind"], s["start"], s["end"])).cast(kind), F.array().cast(kind)).alias("spans"))
 
 
