@@ -43,8 +43,14 @@ class Encoder(dict):
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for token in self.ranks:
             self.automaton.add_word(token)
-        #: the longest token that begins a longer one
-        self.shorter = {t: next((t[:k] for k in range(len(t) - 1, 0, -1) if t[:k] in self.ranks), None) for t in self.ranks}
+        #: the longest token that each beginning of a token begins with
+        self.longest: dict[str, str | None] = {"": None}
+        for token in sorted(self.ranks):
+            for k in range(1, len(token) + 1):
+                start = token[:k]
+                if start not in self.longest:
+                    self.longest[start] = start if start in self.ranks else self.longest[start[:-1]]
+        self.shorter = {token: self.longest[token[:-1]] for token in self.ranks}
         self.fits = lru_cache(REMEMBERED)(self._fits)
 
     def _fits(self, left: str, right: str) -> bool:
@@ -67,17 +73,16 @@ class Encoder(dict):
             self[piece] = ids
         return ids
 
-    def _longest(self, text: str) -> str:
-        """The longest token that ``text`` begins with."""
-        size = self.automaton.longest_prefix(text)
-        return text[:size] if text[:size] in self.ranks else self._longest(text[:size - 1])
-
     def _tokens(self, text: str) -> list[str]:
         out: list[str] = []
         untried: dict[int, str | None] = {}  # the next shorter token where one was taken back
         at = 0
         while at < len(text):
-            token = untried[at] if at in untried else self._longest(text[at:at + self.width])
+            if at in untried:
+                token = untried[at]
+            else:
+                ahead = text[at:at + self.width]
+                token = self.longest[ahead[:self.automaton.longest_prefix(ahead)]]
             while token and out and not self.fits(out[-1], token):
                 token = self.shorter[token]
             if token:
