@@ -79,5 +79,22 @@ def field_by_name(fields: Column, names: Column, name: str) -> Column:
     return F.get(fields, F.array_position(names, F.lit(name)).cast("int") - 1)
 
 
+def column_names(header_names: list[tuple[str, int]], reserved: set[str]) -> list[tuple[str, str]]:
+    """A table column for every header name, given with positions: (column, header name).
+
+    Blank names become ``_c<position>``. Names that differ only in letter case from an
+    earlier or a ``reserved`` one get a number, so no input column is lost.
+    """
+    taken, out = {r.lower() for r in reserved}, []
+    for name, position in sorted(header_names, key=lambda n: (n[1], n[0])):
+        column = base = name if name.strip() else f"_c{position}"
+        number = 2
+        while column.lower() in taken:
+            column, number = f"{base}_{number}", number + 1
+        taken.add(column.lower())
+        out.append((column, name))
+    return out
+
+
 def has_name(names: Column, name: str) -> Column:
     return F.array_contains(names, F.lit(name))

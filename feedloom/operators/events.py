@@ -95,11 +95,11 @@ def pr_users_by_repo(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_pr_users_by_repo(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Estimated distinct pull-request authors per repository with a fixed-size
-    HyperLogLog++ sketch per repository (1% relative standard error)."""
+    """Estimated distinct pull-request authors per repository with a HyperLogLog sketch of
+    2**14 buckets per repository (0.8% relative standard error), sparse while it holds few."""
     df = events(spark, base_dir).where(F.col(PR_USER_ID).isNotNull())
     return df.groupBy(F.col("repository.url").alias("repo_url")).agg(
-        F.approx_count_distinct(PR_USER_ID, rsd=0.01).cast("double").alias("n_users_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(PR_USER_ID, 14)).cast("double").alias("n_users_est"))
 
 
 def repo_event_type_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -143,12 +143,14 @@ def rows_by_cluster_key(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def city_spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
-    """City values of the daily feeds grouped by canonical spelling.
+    """City values of customers and card transactions grouped by canonical spelling.
 
     Rows are first counted per raw spelling (combined map-side), so the normalizing
     helper runs once per distinct spelling rather than once per row.
     """
-    rows = _fields(_daily_rows(FeedSource.from_dir(spark, base_dir)), "city")
+    src = FeedSource.from_dir(spark, base_dir)
+    named = src.catalog().where(F.col("feed_name").isin("customers", "card_transactions"))
+    rows = _fields(src.rows(catalog=named), "city")
     spellings = rows.where(F.col("city").isNotNull()).groupBy("city").agg(F.count("*").alias("n"))
     return (
         spellings.withColumn("city_key", spelling_key(F.col("city")))
@@ -210,8 +212,16 @@ def upsert_current_state(spark: SparkSession, table_path: str | None, updates: D
 
 def customer_current_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge every customer row into a current-state table, one row per customer,
-    newest load date winning (then latest delivery, larger file_id, larger line_no)."""
+    newest load date winning (then latest delivery, larger file_id, larger line_no).
+
+    The files delivered in the first half of the delivery period make the table, and
+    those of the second half are merged into it."""
     src = FeedSource.from_dir(spark, base_dir)
-    path = new_work_dir(spark, "customer_current")
-    table = upsert_current_state(spark, None, customer_updates(src), path)
+    updates = customer_updates(src)
+    ends = src.files.agg(F.min("delivered_at").alias("a"), F.max("delivered_at").alias("b")).first()
+    table, path = None, None
+    early = F.lit(True) if ends["a"] is None else F.col("version.delivered_at") <= F.lit(ends["a"] + (ends["b"] - ends["a"]) / 2)
+    for batch in (updates.where(early), updates.where(~early)):
+        new_path = new_work_dir(spark, "customer_current")
+        table, path = upsert_current_state(spark, path, batch, new_path), new_path
     return table.select(*CUSTOMER_COLUMNS)

@@ -166,8 +166,10 @@ def malformed_row_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feed_column_null_census(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per feed and column name: rows of files having that column and how many of
-    them hold NULL (including fields missing from short rows)."""
-    rows = FeedSource.from_dir(spark, base_dir).rows(keep_text=False)
+    them hold NULL (including fields missing from short rows). A column that only files
+    without rows have counts none of either."""
+    src = FeedSource.from_dir(spark, base_dir)
+    rows = src.rows(keep_text=False)
     cells = rows.select(
         "feed_id", "fields", "names", F.explode(F.array_distinct("names")).alias("column_name")
     ).select(
@@ -175,9 +177,11 @@ def feed_column_null_census(spark: SparkSession, base_dir: str) -> DataFrame:
         F.get(F.col("fields"), F.array_position("names", F.col("column_name")).cast("int") - 1)
         .isNull().alias("is_null"),
     )
-    return cells.groupBy("feed_id", "column_name").agg(
+    counts = cells.groupBy("feed_id", "column_name").agg(
         F.count("*").alias("n_rows"), F.count_if("is_null").alias("n_null")
     )
+    columns = src.catalog().select("feed_id", F.explode("names").alias("column_name")).distinct()
+    return columns.join(counts, ["feed_id", "column_name"], "left").fillna(0, ["n_rows", "n_null"])
 
 
 # ---- load dates ------------------------------------------------------------------------
@@ -219,10 +223,31 @@ def load_date_cast(spark: SparkSession, base_dir: str) -> DataFrame:
 def load_date_stamp(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily-feed rows stamped with the run's date (session time zone) as load date."""
     src = FeedSource.from_dir(spark, base_dir)
-    daily = src.catalog().where(F.col("frequency") == F.lit("D")).select("file_id")
-    # the stamp replaces every row's value, so only the row count of each file matters
-    return src.row_counts().join(daily, "file_id", "left_semi").select(
-        "file_id", dates.run_date_stamp().alias(LOAD_DATE), "n_rows")
+    rows = src.data_lines(src.catalog().where(F.col("frequency") == F.lit("D")))
+    stamped = rows.withColumn(LOAD_DATE, dates.run_date_stamp())
+    return stamped.groupBy("file_id", LOAD_DATE).agg(F.count("*").alias("n_rows"))
+
+
+def file_delivery_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Files delivered per feed, sender and expected period, 0 where none came.
+
+    Every sender that ever delivered a feed is expected to deliver each day (month for
+    monthly feeds) from the feed's first to its last period over all senders. Files whose
+    path names no period are left out.
+    """
+    src = FeedSource.from_dir(spark, base_dir)
+    files = src.files.join(F.broadcast(src.feeds.select("feed_id", "feed_name", "frequency")), "feed_id").select(
+        "feed_id", "sender", "frequency",
+        dates.file_period(F.col("path"), F.col("feed_name")).alias("period"),
+    ).withColumn("period", F.when(F.col("frequency") == "M", dates.month_key(F.col("period"))).otherwise(
+        dates.day_key(F.col("period")))).where("period is not null")
+    delivered = files.groupBy("feed_id", "sender", "frequency", "period").agg(F.count("*").alias("n_files"))
+    spans = delivered.groupBy("feed_id", "frequency").agg(F.min("period").alias("first"), F.max("period").alias("last"))
+    expected = delivered.select("feed_id", "sender").distinct().join(spans, "feed_id").select(
+        "feed_id", "sender", F.explode(F.when(
+            F.col("frequency") == "M", F.expr("sequence(first, last, interval 1 month)")).otherwise(
+            F.expr("sequence(first, last, interval 1 day)"))).alias("period"))
+    return expected.join(delivered.drop("frequency"), ["feed_id", "sender", "period"], "left").fillna(0, ["n_files"])
 
 
 def feed_timestamp_parse(spark: SparkSession, base_dir: str) -> DataFrame:

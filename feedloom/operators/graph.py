@@ -8,6 +8,8 @@ and the plan does not grow with the rounds.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ def vertex_bytes(df: DataFrame, key: str) -> int:
     return 48
 
 
-def bipartite_components(edges: DataFrame, left_vertices: DataFrame, max_rounds: int = 200) -> DataFrame:
+def bipartite_components(edges: DataFrame, left_vertices: DataFrame) -> DataFrame:
     """Connected components of a bipartite graph, labelled by the smallest left vertex.
 
     ``edges`` has columns ``left`` and ``right`` (distinct pairs); ``left_vertices``
@@ -38,7 +40,8 @@ def bipartite_components(edges: DataFrame, left_vertices: DataFrame, max_rounds:
     labels = left_vertices.select("left", F.col("left").alias("label")).distinct().checkpoint()
     n_left = labels.count()
     small = n_left * 2 * vertex_bytes(labels, "left") <= BROADCAST_LIMIT_BYTES
-    for i in range(max_rounds):
+    changed = 1
+    while changed:
         right = edges.join(F.broadcast(labels) if small else labels, "left").groupBy("right").agg(F.min("label").alias("rlabel"))
         pulled = edges.join(right, "right").groupBy("left").agg(F.min("rlabel").alias("nlabel"))
         new = labels.join(pulled, "left", "left").select(
@@ -48,8 +51,6 @@ def bipartite_components(edges: DataFrame, left_vertices: DataFrame, max_rounds:
         new = new.checkpoint()
         changed = new.join(labels.withColumnRenamed("label", "old"), "left").where(F.col("label") != F.col("old")).limit(1).count()
         labels = new
-        if changed == 0:
-            break
     return labels
 
 
@@ -76,7 +77,7 @@ def tag_graph_components(spark: SparkSession, base_dir: str) -> DataFrame:
     return comp.select(F.col("left").alias("tag"), F.col("label").alias("component"))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-4, max_rounds: int = 400,
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-4,
              check_every: int = 5) -> DataFrame:
     """PageRank on an undirected graph given as distinct ``src``/``dst`` pairs (each
     pair once; both directions are used). Returns ``vertex``, ``rank``, summing to 1.
@@ -102,7 +103,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-4, max_rou
     vertices = degree.select(F.col("u").alias("vertex"), "deg")
     ranks = vertices.select("vertex", "deg", (F.col("deg") / F.lit(float(total_degree))).alias("rank"))
     last = ranks
-    for i in range(1, max_rounds + 1):
+    for i in count(1):
         # each round reads the previous ranks once (for the shares) and joins the sums
         # onto the fixed vertex table, so the plan grows by one round per round
         share = ranks.select(F.col("vertex").alias("u"), (F.col("rank") / F.col("deg")).alias("share"))

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from feedloom.functions import dates
 from feedloom.sinks.warehouse import Warehouse
@@ -48,6 +49,11 @@ def ingest(spark: SparkSession, warehouse: Warehouse, path: str, schema: str, ta
     if cluster_by is None:
         cluster_by = DEFAULT_CLUSTER if grain == dates.DAY else ()
     df = read_delimited(spark, path, **read_options)
+    if read_options.get("schema") is None and date_col in df.columns:
+        # the key is taken from the text as delivered: a single decimal value would
+        # otherwise turn the whole column into numbers
+        as_text = StructType([StructField(f.name, StringType() if f.name == date_col else f.dataType) for f in df.schema.fields])
+        df = read_delimited(spark, path, **{**read_options, "schema": as_text})
     missing = [c for c in (date_col, *cluster_by) if c not in df.columns]
     if missing:
         raise ValueError(f"input lacks required columns {missing}")

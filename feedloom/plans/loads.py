@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions import dates
 from feedloom.functions import types as T
-from feedloom.functions.fields import field_by_name, has_name
+from feedloom.functions.fields import column_names, field_by_name, has_name
 from feedloom.operators.feed_quality import column_bits_of
 from feedloom.session import new_label, new_work_dir
 from feedloom.sinks.warehouse import Warehouse
@@ -84,10 +84,6 @@ def first_rows(rows: DataFrame, n: int = 5) -> DataFrame:
     return rows.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= n).drop("rn")
 
 
-def _column_name(name: str, pos0: int) -> str:
-    return name if name and name.strip() else f"_c{pos0}"
-
-
 def load_feed_files(spark: SparkSession, src: FeedSource, frequency: str, warehouse: Warehouse,
                     required: tuple[str, ...] = (LOAD_DATE,), cluster_by: tuple[str, ...] = (),
                     fixed_partition: bool = False) -> FileLoad:
@@ -112,20 +108,15 @@ def load_feed_files(spark: SparkSession, src: FeedSource, frequency: str, wareho
         .collect()
     )
     targets: dict[tuple[str, str], list[tuple[str, str, str]]] = {}
-    for r in sorted(target_columns, key=lambda r: (r["pos0"], r["name"])):
-        cols = targets.setdefault((r["dataset_name"], r["feed_table"]), [])
-        col_name = _column_name(r["name"], r["pos0"])
-        if col_name.lower() in {c[0].lower() for c in cols}:
-            continue
-        if col_name.lower() in {PARTITION, *LINEAGE}:
-            raise ValueError(f"input column {col_name!r} clashes with a column the load adds")
-        cols.append((col_name, r["name"], r["data_type"]))
-
-    rows = src.rows(catalog=cat)
+    for key in {(r["dataset_name"], r["feed_table"]) for r in target_columns}:
+        own = {r["name"]: r for r in target_columns if (r["dataset_name"], r["feed_table"]) == key}
+        named = column_names([(name, r["pos0"]) for name, r in own.items()], {PARTITION, *LINEAGE})
+        targets[key] = [(column, name, own[name]["data_type"]) for column, name in named]
 
     def write(target):
         (dataset, table), cols = target
-        mine = rows.where((F.col("dataset_name") == F.lit(dataset)) & (F.col("feed_table") == F.lit(table)))
+        # the catalog is narrowed first, so a write parses the lines of its own files only
+        mine = src.rows(catalog=cat.where((F.col("dataset_name") == F.lit(dataset)) & (F.col("feed_table") == F.lit(table))))
         key = (dates.day_key(F.col("period")) if fixed_partition
                else dates.partition_key(field_by_name(F.col("fields"), F.col("names"), LOAD_DATE), grain))
         typed = mine.select(

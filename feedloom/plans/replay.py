@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions import dates
 from feedloom.functions import types as T
-from feedloom.functions.fields import field_by_name, has_name
+from feedloom.functions.fields import column_names, field_by_name, has_name
 from feedloom.operators.feed_quality import column_bits_of
 from feedloom.session import broadcast_if_small, new_label, new_work_dir
 from feedloom.sinks.warehouse import Warehouse
@@ -105,10 +105,6 @@ def resolve_requests(requests: DataFrame, src: FeedSource, prior_grains: DataFra
     ).drop("pre_reason", "batch_grain", "names")
 
 
-def _column_name(name: str, pos0: int) -> str:
-    return name if name and name.strip() else f"_c{pos0}"
-
-
 @dataclass
 class Replay:
     """Applies batches of load requests to a warehouse and records their outcome.
@@ -218,11 +214,7 @@ class Replay:
             cat.select(F.posexplode("names").alias("pos0", "name"))
             .groupBy("name").agg(F.min("pos0").alias("pos0")).collect()
         )
-        cols: list[tuple[str, str]] = []
-        for r in sorted(names, key=lambda r: (r["pos0"], r["name"])):
-            c = _column_name(r["name"], r["pos0"])
-            if c.lower() not in {x[0].lower() for x in cols} and not c.startswith("_") and c.lower() != PARTITION:
-                cols.append((c, r["name"]))
+        cols = column_names([(r["name"], r["pos0"]) for r in names], {PARTITION, "_request_id", "_file_id", "_line_no", "_batch"})
         rows = self.src.rows(catalog=cat, keep_text=False).join(req, "file_id")
         out = rows.select(
             *[field_by_name(F.col("fields"), F.col("names"), raw).alias(c) for c, raw in cols],

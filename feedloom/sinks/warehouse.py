@@ -104,17 +104,22 @@ class Warehouse:
         existing = self.grain(schema, table)
         if existing is not None and existing != grain:
             raise GrainConflict(f"{schema}.{table} is {existing}-partitioned, load is {grain}")
+        new = not self.exists(schema, table)
         self.create(schema, table, columns, grain, partition_col, cluster_by)
         self.add_columns(schema, table, columns)
         target = self.columns(schema, table)
-        have = set(df.columns)
+        # a later file may spell a column's name in other letter case
+        have = {c.lower() for c in df.columns}
         out = df.select(*[
-            (F.col(_ident(c)) if c in have else F.lit(None)).alias(c) for c in target
+            (F.col(_ident(c)) if c.lower() in have else F.lit(None)).alias(c) for c in target
         ])
         out = out.hint("rebalance", partition_col)
-        sort_keys = [partition_col] + [c for c in cluster_by if c in have]
+        sort_keys = [partition_col] + [c for c in cluster_by if c.lower() in have]
         out = out.sortWithinPartitions(*sort_keys)
         out.write.insertInto(self.qualified(schema, table))
+        if new:
+            # the location may hold partitions that only another session's catalog knew
+            self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(schema, table)}")
 
     # ---- metadata -------------------------------------------------------------------------
     def partitions(self, schema: str, table: str, partition_col: str = "partition") -> DataFrame:
