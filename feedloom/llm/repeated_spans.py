@@ -115,9 +115,10 @@ def without_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: st
     kind = docs.schema[id_col].dataType.simpleString()
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     runs = saved(source.mapInArrow(_hash_runs, f"id {kind}, first int, last int, run long"), "repeated_spans")
-    stays = (runs.groupBy("run").agg(F.min(F.struct("id", "first")).alias("stays"), F.count("*").alias("n"))
-             .where("n > 1").select("run", "stays"))
-    again = runs.join(stays, "run").where(~F.struct("id", "first").eqNullSafe(F.col("stays")))
+    # written first, so that the join can split a run that a large part of all texts holds
+    stays = saved(runs.groupBy("run").agg(F.min(F.struct("id", "first")).alias("stays"), F.count("*").alias("n"))
+                  .where("n > 1").select("run", "stays"), "repeated_spans")
+    again = runs.join(broadcast_if_small(stays), "run").where(~F.struct("id", "first").eqNullSafe(F.col("stays")))
     spans = saved(again.groupBy("id").agg(
         F.collect_set(F.struct("first", "last")).alias("spans"), F.sort_array(F.collect_set("stays.id")).alias("repeats")), "repeated_spans")
     return source.join(broadcast_if_small(spans), "id", "left").mapInArrow(
