@@ -153,7 +153,10 @@ def decode(encoded: DataFrame, ranks_path: str, id_col: str = "doc_id", ids_col:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                texts = [b"".join(map(token, x or ())) for x in part.column("ids").to_pylist()]
+                lists = part.column("ids")
+                ids = lists.flatten().to_numpy().tolist()
+                ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy()).tolist()
+                texts = [b"".join(map(token, ids[a:b])) for a, b in zip([0, *ends], ends)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], names=["id", "ids", "decoded"])
 
     kind = encoded.schema[id_col].dataType.simpleString()
