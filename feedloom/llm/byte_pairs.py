@@ -51,17 +51,43 @@ class Encoder(dict):
                 if start not in self.longest:
                     self.longest[start] = start if start in self.ranks else self.longest[start[:-1]]
         self.shorter = {token: self.longest[token[:-1]] for token in self.ranks}
+        #: the rank of two parts that never merge
+        self.never = 1 + max(self.tokens)
+        self.merges = lru_cache(None)(self._merges)
         self.fits = lru_cache(REMEMBERED)(self._fits)
 
-    def _fits(self, left: str, right: str) -> bool:
-        """Whether merging both tokens' bytes by rank ends with these two tokens."""
-        parts = list(left + right)
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(a + b, len(self.ranks)), k) for k, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == len(self.ranks):
-                break
+    def _merges(self, token: str) -> tuple[list[tuple[int, str]], list[tuple[int, str]]]:
+        """The rank of every merge that builds the token from its bytes, with the first part
+        before it, and the same with the last part. Both end with the token itself and the
+        rank of no merge; they are empty if merging does not build the token."""
+        parts, first, last = list(token), [], []
+        while True:
+            rank, at = min(((self.ranks.get(a + b, self.never), k) for k, (a, b) in enumerate(zip(parts, parts[1:]))),
+                           default=(self.never, 0))
+            first.append((rank, parts[0]))
+            last.append((rank, parts[-1]))
+            if rank == self.never:
+                return (first, last) if len(parts) == 1 else ([], [])
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts == [left, right]
+
+    def _fits(self, left: str, right: str) -> bool:
+        """Whether merging both tokens' bytes by rank ends with these two tokens: no merge
+        across their border may come before the next one on either side."""
+        ahead, behind = self.merges(left)[1], self.merges(right)[0]
+        if not ahead or not behind:
+            return False
+        i = j = 0
+        while True:
+            (p, a), (q, b) = ahead[i], behind[j]
+            across = self.ranks.get(a + b, self.never)
+            if across < p and across <= q:
+                return False
+            if p == q == self.never:
+                return True
+            if p <= q:
+                i += 1
+            else:
+                j += 1
 
     def __missing__(self, piece: str) -> tuple[int, ...]:
         text = piece.encode().decode("latin-1")
@@ -74,6 +100,7 @@ class Encoder(dict):
         return ids
 
     def _tokens(self, text: str) -> list[str]:
+        longest, shorter, fits, prefix = self.longest, self.shorter, self.fits, self.automaton.longest_prefix
         out: list[str] = []
         untried: dict[int, str | None] = {}  # the next shorter token where one was taken back
         at = 0
@@ -82,9 +109,9 @@ class Encoder(dict):
                 token = untried[at]
             else:
                 ahead = text[at:at + self.width]
-                token = self.longest[ahead[:self.automaton.longest_prefix(ahead)]]
-            while token and out and not self.fits(out[-1], token):
-                token = self.shorter[token]
+                token = longest[ahead[:prefix(ahead)]]
+            while token and out and not fits(out[-1], token):
+                token = shorter[token]
             if token:
                 out.append(token)
                 at += len(token)
@@ -92,7 +119,7 @@ class Encoder(dict):
                 untried[at] = None
                 token = out.pop()
                 at -= len(token)
-                untried[at] = self.shorter[token]
+                untried[at] = shorter[token]
         return out
 
     def encode(self, text: str, pattern: regex.Pattern) -> np.ndarray:
