@@ -1,5 +1,6 @@
-"""Business tables built from feed rows: card totals, branch balances, loan buckets,
-city spellings, cluster-key counts and the current customer state.
+"""Business tables built from feed rows: card totals, branch balances, loan buckets and
+moves between them, city spellings, cluster-key counts, the current customer state, its
+history, and card transactions enriched from that history.
 
 Rows come from ``FeedSource.rows``; fields are looked up by header name, so files
 with swapped or extra columns still land in the right place.
@@ -7,7 +8,7 @@ with swapped or extra columns still land in the right place.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions import dates
@@ -127,6 +128,19 @@ def loan_delinquency_buckets(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def loan_bucket_migration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loans per month by their days-past-due bucket and the bucket of their latest earlier
+    month (NULL for a loan's first month), from which roll rates follow."""
+    src = FeedSource.from_dir(spark, base_dir)
+    rows = _month_of(_fields(feed_rows(src, "loan_portfolio"), LOAD_DATE, "loan_id", "days_past_due"))
+    # one row per loan and month reaches the window, however often a month was delivered
+    monthly = rows.where(F.col("loan_id").isNotNull()).groupBy("loan_id", "month").agg(
+        F.max_by(delinquency_bucket(F.col("days_past_due")), F.struct("delivered_at", "file_id", "line_no")).alias("bucket"))
+    earlier = F.lag("bucket").over(Window.partitionBy("loan_id").orderBy("month"))
+    return monthly.withColumn("from_bucket", earlier).groupBy("month", "from_bucket", "bucket").agg(
+        F.count("*").alias("n_loans"))
+
+
 # ---- daily feeds ---------------------------------------------------------------------
 def _daily_rows(src: FeedSource) -> DataFrame:
     return src.rows(catalog=src.catalog().where(F.col("frequency") == F.lit("D")))
@@ -210,6 +224,14 @@ def upsert_current_state(spark: SparkSession, table_path: str | None, updates: D
     return spark.read.parquet(out_path)
 
 
+def _delivery_halves(src: FeedSource, updates: DataFrame) -> list[DataFrame]:
+    """``updates`` in two batches: those of files delivered in the first half of the
+    delivery period, then those of the second."""
+    ends = src.files.agg(F.min("delivered_at").alias("a"), F.max("delivered_at").alias("b")).first()
+    early = F.lit(True) if ends["a"] is None else F.col("version.delivered_at") <= F.lit(ends["a"] + (ends["b"] - ends["a"]) / 2)
+    return [updates.where(early), updates.where(~early)]
+
+
 def customer_current_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge every customer row into a current-state table, one row per customer,
     newest load date winning (then latest delivery, larger file_id, larger line_no).
@@ -217,11 +239,76 @@ def customer_current_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     The files delivered in the first half of the delivery period make the table, and
     those of the second half are merged into it."""
     src = FeedSource.from_dir(spark, base_dir)
-    updates = customer_updates(src)
-    ends = src.files.agg(F.min("delivered_at").alias("a"), F.max("delivered_at").alias("b")).first()
     table, path = None, None
-    early = F.lit(True) if ends["a"] is None else F.col("version.delivered_at") <= F.lit(ends["a"] + (ends["b"] - ends["a"]) / 2)
-    for batch in (updates.where(early), updates.where(~early)):
+    for batch in _delivery_halves(src, customer_updates(src)):
         new_path = new_work_dir(spark, "customer_current")
         table, path = upsert_current_state(spark, path, batch, new_path), new_path
     return table.select(*CUSTOMER_COLUMNS)
+
+
+# ---- customer history ------------------------------------------------------------------
+TRACKED = ["full_name", "city", "segment", "email", "phone"]
+
+
+def merge_customer_days(spark: SparkSession, table_path: str | None, updates: DataFrame, out_path: str) -> DataFrame:
+    """Merge ``updates`` into the table of daily customer states at ``table_path`` and write
+    the new version to ``out_path``.
+
+    The table holds one row per customer and load date, so a row that arrives late takes its
+    place between its neighbours, which a table of closed versions could not offer."""
+    key = [*CUSTOMER_KEY, "as_of"]
+    days = latest_per_key(updates, key, CUSTOMER_COLUMNS + ["version"])
+    if table_path is not None:
+        known = spark.read.parquet(table_path)
+        days = latest_per_key(known.unionByName(days), key, CUSTOMER_COLUMNS + ["version"])
+    days.write.mode("errorifexists").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
+def customer_versions(days: DataFrame) -> DataFrame:
+    """Versions of each customer from its daily states: neighbouring days with equal
+    ``TRACKED`` values are one version, valid until the next one starts (NULL: still open)."""
+    by_date = Window.partitionBy(*CUSTOMER_KEY).orderBy("as_of")
+    now = F.struct(*TRACKED)
+    starts = days.withColumn("before", F.lag(now).over(by_date)).where(F.col("before").isNull() | ~now.eqNullSafe(F.col("before")))
+    return starts.select(*CUSTOMER_KEY, F.col("as_of").alias("valid_from"),
+                         F.lead("as_of").over(by_date).alias("valid_to"), *TRACKED)
+
+
+def customer_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each customer with its validity dates.
+
+    Customer rows are merged in two batches by delivery time. The current-state table, one
+    row per customer, is written from the same daily states, so both always agree."""
+    src = FeedSource.from_dir(spark, base_dir)
+    days, path = None, None
+    for batch in _delivery_halves(src, customer_updates(src)):
+        new_path = new_work_dir(spark, "customer_days")
+        days, path = merge_customer_days(spark, path, batch, new_path), new_path
+    upsert_current_state(spark, None, days, new_work_dir(spark, "customer_current"))
+    return customer_versions(days)
+
+
+def card_txn_customer_asof(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each card transaction (its latest delivered row) with the segment and city of its
+    customer as known on the day of the transaction.
+
+    Customer states become intervals that do not overlap, so the join finds at most one per
+    transaction and adaptive execution may split a customer with very many transactions."""
+    src = FeedSource.from_dir(spark, base_dir)
+    rows = _fields(feed_rows(src, "card_transactions"), "txn_id", "txn_ts", "id_type", "id_number")
+    txns = latest_per_key(
+        rows.where(F.col("txn_id").isNotNull()).withColumn("version", F.struct("delivered_at", "file_id", "line_no")),
+        ["txn_id"], ["txn_ts", "id_type", "id_number", "version"],
+    ).select("txn_id", F.to_date(dates.parse_timestamp_24h(F.col("txn_ts"))).alias("txn_day"),
+             F.upper(F.trim("id_type")).alias("id_type"), "id_number")
+    days = latest_per_key(customer_updates(src), [*CUSTOMER_KEY, "as_of"], CUSTOMER_COLUMNS + ["version"])
+    until = F.lead("as_of").over(Window.partitionBy(*CUSTOMER_KEY).orderBy("as_of"))
+    known = days.select(F.col("id_type").alias("k1"), F.col("id_number").alias("k2"), "as_of", until.alias("until"), "segment", "city")
+    # only transactions that can match are shuffled by customer
+    able = F.col("txn_day").isNotNull() & F.col("id_type").isNotNull() & F.col("id_number").isNotNull()
+    on = ((F.col("id_type") == F.col("k1")) & (F.col("id_number") == F.col("k2")) & (F.col("txn_day") >= F.col("as_of"))
+          & (F.col("until").isNull() | (F.col("txn_day") < F.col("until"))))
+    matched = txns.where(able).join(known, on, "left").select("txn_id", "txn_day", "as_of", "segment", "city")
+    rest = txns.where(~able).select("txn_id", "txn_day")
+    return matched.unionByName(rest, allowMissingColumns=True)

@@ -23,7 +23,7 @@ from feedloom.functions import dates
 from feedloom.functions import types as T
 from feedloom.functions.fields import column_names, field_by_name, has_name
 from feedloom.operators.feed_quality import column_bits_of
-from feedloom.session import new_label, new_work_dir
+from feedloom.session import new_label, new_work_dir, written
 from feedloom.sinks.warehouse import Warehouse
 from feedloom.sources.feeds import FeedSource
 
@@ -97,7 +97,7 @@ def load_feed_files(spark: SparkSession, src: FeedSource, frequency: str, wareho
     cat = src.catalog().where(F.col("frequency") == F.lit(frequency))
     for name in required:
         cat = cat.where(has_name(F.col("names"), name))
-    file_bits = column_bits_of(src, cat).cache()  # one row per (file, column); reused by the schema report
+    file_bits = written(column_bits_of(src, cat), "column_types")  # one row per (file, column); reused by the schema report
     bits = file_bits.join(cat.select("file_id", "feed_id", "dataset_name", "feed_table"), "file_id")
     # one small row per (target, column): collected to plan the per-target select
     target_columns = (
@@ -187,3 +187,29 @@ def write_to_partition(spark: SparkSession, base_dir: str) -> DataFrame:
     result = load_feed_files(spark, src, "D", _fresh_warehouse(spark, "period_load"),
                              required=(), fixed_partition=True)
     return result.counts
+
+
+def load_date_from_txn_ts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load card transactions by the day they happened: ``fecha_cargue`` is built from
+    ``txn_ts`` in every row. Returns rows per day partition, read back from the table, and
+    how many of them were delivered under another load date."""
+    src = FeedSource.from_dir(spark, base_dir)
+    cat = src.catalog().where(F.col("feed_name") == F.lit("card_transactions"))
+    delivered = "_delivered_load_date"
+    cols = src.columns(cat, {PARTITION, LOAD_DATE, delivered, *LINEAGE})
+
+    def value(name):
+        return field_by_name(F.col("fields"), F.col("names"), name)
+
+    day = F.to_date(dates.parse_timestamp_24h(value("txn_ts")))
+    rows = src.rows(catalog=cat, keep_text=False).select(
+        F.date_format(day, dates.DAY_PATTERN).alias(LOAD_DATE),
+        *[value(raw).alias(c) for c, raw in cols if raw != LOAD_DATE],
+        value(LOAD_DATE).alias(delivered), F.col("file_id").alias("_file_id"), F.col("line_no").alias("_line_no"),
+        day.alias(PARTITION),
+    )
+    warehouse = _fresh_warehouse(spark, "event_day_load")
+    warehouse.append(rows, "payments", "card_transactions", dates.DAY, PARTITION)
+    moved = ~F.col(LOAD_DATE).eqNullSafe(F.col(delivered))
+    return spark.table(warehouse.qualified("payments", "card_transactions")).groupBy(PARTITION).agg(
+        F.count("*").alias("n_rows"), F.count_if(moved).alias("n_moved"))

@@ -15,9 +15,9 @@ An accepted request appends every data row of its file, even when the same file
 loaded before, keyed by the load date at the request's grain.
 
 Requests are applied in batches (all at once, or by request, day or month of
-``requested_at``). Acceptance inside a batch is decided with aggregations, not a
-sequential loop: the first accepted grain of a target is a ``min_by`` over the
-candidates, combined with the grains committed by earlier batches. Each batch appends
+``requested_at``). Acceptance depends only on the order of requests, so it is decided for
+all of them at once with aggregations: the first accepted grain of a target is a
+``min_by`` over the candidates, combined with the grains that earlier runs committed. Each batch appends
 its rows tagged with a batch id, then records its outcome in a progress log; readers
 see only rows of committed batches, so a stop between the two leaves nothing visible,
 and a restart redoes the batch under a new id.
@@ -38,9 +38,9 @@ from pyspark.sql import functions as F
 
 from feedloom.functions import dates
 from feedloom.functions import types as T
-from feedloom.functions.fields import column_names, field_by_name, has_name
+from feedloom.functions.fields import field_by_name, has_name
 from feedloom.operators.feed_quality import column_bits_of
-from feedloom.session import broadcast_if_small, new_label, new_work_dir
+from feedloom.session import broadcast_if_small, new_label, new_work_dir, written
 from feedloom.sinks.warehouse import Warehouse
 from feedloom.sources.feeds import FeedSource
 from feedloom.sources.tables import read_table
@@ -50,6 +50,8 @@ PARTITION = "partition"
 DAILY_REQUIRED = ("id_type", "city")
 ORDER = ["requested_at", "request_id"]
 TARGET = ["schema_name", "table_name"]
+# a batch of at most so many requests names its files in the scan's filter
+FEW_REQUESTS = 1000
 
 OUTCOME_SCHEMA = (
     "batch_id bigint, source_batch bigint, request_id bigint, requested_at timestamp, schema_name string, "
@@ -71,8 +73,12 @@ def resolve_requests(requests: DataFrame, src: FeedSource, prior_grains: DataFra
     """
     cat = src.catalog().select(F.col("path").alias("path_input"), "file_id", "names")
     n_rows = src.row_counts()
+    asked = requests.withColumn("grain", dates.frequency_grain(F.col("frequency")))
+    # requests of an unknown frequency are refused without looking at any input
+    refused = asked.where(F.col("grain").isNull()).select(
+        "*", F.lit("bad_frequency").alias("reason"), F.lit(False).alias("accepted"), F.lit(0).cast("long").alias("n_rows"))
     req = (
-        requests.withColumn("grain", dates.frequency_grain(F.col("frequency")))
+        asked.where(F.col("grain").isNotNull())
         .join(src.broadcastable(cat), "path_input", "left")
         .join(n_rows, "file_id", "left")
     )
@@ -82,8 +88,7 @@ def resolve_requests(requests: DataFrame, src: FeedSource, prior_grains: DataFra
     )
     req = req.withColumn(
         "pre_reason",
-        F.when(F.col("grain").isNull(), F.lit("bad_frequency"))
-        .when(F.col("file_id").isNull(), F.lit("no_file"))
+        F.when(F.col("file_id").isNull(), F.lit("no_file"))
         .when(~F.coalesce(has_cols, F.lit(False)), F.lit("missing_columns")),
     )
     first = (
@@ -100,9 +105,10 @@ def resolve_requests(requests: DataFrame, src: FeedSource, prior_grains: DataFra
         F.col("pre_reason"),
         F.when(F.col("grain") != F.col("batch_grain"), F.lit("grain_conflict")),
     )
-    return req.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()).withColumn(
+    decided = req.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()).withColumn(
         "n_rows", F.coalesce("n_rows", F.lit(0)).cast("long")
     ).drop("pre_reason", "batch_grain", "names")
+    return decided.unionByName(refused, allowMissingColumns=True)
 
 
 @dataclass
@@ -153,33 +159,36 @@ class Replay:
         ``source_batch`` (a stream's batch id) makes the call idempotent: a batch already
         committed under that id is skipped.
         """
-        if batch_id is None:
-            batch_id = uuid.uuid4().int >> 65
         if source_batch is not None and self.outcomes().where(
                 F.col("source_batch") == F.lit(source_batch)).limit(1).count() > 0:
             return
-        resolved = resolve_requests(requests, self.src, self.prior_grains()).cache()
-        try:
-            accepted = resolved.where("accepted")
-            targets = accepted.select(*TARGET, "grain").distinct().collect()
-            # targets are independent tables: their appends run as concurrent Spark jobs
-            with ThreadPoolExecutor(max_workers=max(1, min(len(targets), 8))) as pool:
-                done = [pool.submit(self._append_target, accepted, t["schema_name"], t["table_name"], t["grain"], batch_id)
-                        for t in targets]
-                for f in done:
-                    f.result()
-            if stop_before_commit:
-                raise SimulatedStop(f"stopped before committing batch {batch_id}")
-            outcome = resolved.select(
-                F.lit(batch_id).cast("bigint").alias("batch_id"),
-                F.lit(source_batch).cast("bigint").alias("source_batch"), "request_id", "requested_at",
-                *TARGET, "path_input", "file_id", "grain", "accepted", "reason",
-                F.when(F.col("accepted"), F.col("n_rows")).otherwise(F.lit(0)).cast("long").alias("rows_appended"),
-            )
-            outcome.write.mode("append").parquet(self.progress_path)
-            self._record_listings([(t["schema_name"], t["table_name"]) for t in targets], batch_id)
-        finally:
-            resolved.unpersist()
+        self._load(written(resolve_requests(requests, self.src, self.prior_grains()), "requests"),
+                   stop_before_commit, source_batch, batch_id)
+
+    def _load(self, resolved: DataFrame, stop_before_commit: bool = False, source_batch: int | None = None,
+              batch_id: int | None = None) -> None:
+        """Append the accepted ones of ``resolved`` requests, then commit the outcome of all."""
+        if batch_id is None:
+            batch_id = uuid.uuid4().int >> 65
+        accepted = resolved.where("accepted")
+        targets = accepted.select(*TARGET, "grain").distinct().collect()
+        # targets are independent tables: their appends run as concurrent Spark jobs
+        with ThreadPoolExecutor(max_workers=max(1, min(len(targets), 8))) as pool:
+            done = [pool.submit(self._append_target, accepted, t["schema_name"], t["table_name"], t["grain"], batch_id)
+                    for t in targets]
+            for f in done:
+                f.result()
+        if stop_before_commit:
+            raise SimulatedStop(f"stopped before committing batch {batch_id}")
+        outcome = resolved.select(
+            F.lit(batch_id).cast("bigint").alias("batch_id"),
+            F.lit(source_batch).cast("bigint").alias("source_batch"), "request_id", "requested_at",
+            *TARGET, "path_input", "file_id", "grain", "accepted", "reason",
+            F.when(F.col("accepted"), F.col("n_rows")).otherwise(F.lit(0)).cast("long").alias("rows_appended"),
+        )
+        # one file (a short row per request) appears wholly or not at all
+        outcome.repartition(1).write.mode("append").parquet(self.progress_path)
+        self._record_listings([(t["schema_name"], t["table_name"]) for t in targets], batch_id)
 
     @property
     def listings_path(self) -> str:
@@ -207,15 +216,16 @@ class Replay:
             mine = mine.groupBy("path_input").agg(
                 F.max_by(F.struct("request_id", "file_id"), F.struct(*ORDER)).alias("r")
             ).select("path_input", "r.*")
-        req = broadcast_if_small(mine.select("request_id", "file_id").cache())
-        file_ids = req.select("file_id").distinct()
-        cat = self.src.catalog().join(file_ids, "file_id", "left_semi")
-        names = (
-            cat.select(F.posexplode("names").alias("pos0", "name"))
-            .groupBy("name").agg(F.min("pos0").alias("pos0")).collect()
-        )
-        cols = column_names([(r["name"], r["pos0"]) for r in names], {PARTITION, "_request_id", "_file_id", "_line_no", "_batch"})
-        rows = self.src.rows(catalog=cat, keep_text=False).join(req, "file_id")
+        req = mine.select("request_id", "file_id")
+        few = req.limit(FEW_REQUESTS + 1).collect()
+        if len(few) <= FEW_REQUESTS:
+            req, file_ids = F.broadcast(req), sorted({r["file_id"] for r in few})
+            cat = self.src.catalog().where(F.col("file_id").isin(file_ids))
+        else:
+            req, file_ids = broadcast_if_small(req), None
+            cat = self.src.catalog().join(req.select("file_id").distinct(), "file_id", "left_semi")
+        cols = self.src.columns(cat, {PARTITION, "_request_id", "_file_id", "_line_no", "_batch"})
+        rows = self.src.rows(catalog=cat, keep_text=False, file_ids=file_ids).join(req, "file_id")
         out = rows.select(
             *[field_by_name(F.col("fields"), F.col("names"), raw).alias(c) for c, raw in cols],
             F.col("request_id").alias("_request_id"),
@@ -224,52 +234,31 @@ class Replay:
             F.lit(batch_id).cast("bigint").alias("_batch"),
             dates.partition_key(field_by_name(F.col("fields"), F.col("names"), LOAD_DATE), grain).alias(PARTITION),
         )
-        if self.reload_paths:
-            self._overwrite_paths(out, schema, table, grain)
-        else:
-            self.warehouse.append(out, schema, table, grain, PARTITION, DAILY_REQUIRED if grain == dates.DAY else ())
-
-    def _overwrite_paths(self, out: DataFrame, schema: str, table: str, grain: str) -> None:
-        """Replace, per reloaded file, everything an earlier batch wrote for it.
-
-        Reload tables are partitioned by ``_file_id`` and the date key, and written
-        with dynamic partition overwrite: only the partitions of the files present in
-        this batch are replaced; other files' rows are untouched.
-        """
-        qualified = self.warehouse.qualified(schema, table)
-        if not self.warehouse.exists(schema, table):
-            db = self.warehouse.database(schema)
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.warehouse.root}/_db/{db}'")
-            cols = [f for f in out.schema.fields if f.name not in ("_file_id", PARTITION)]
-            ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in cols)
-            self.spark.sql(
-                f"CREATE TABLE {qualified} ({ddl}, `_file_id` BIGINT, `{PARTITION}` DATE) USING parquet "
-                f"PARTITIONED BY (`_file_id`, `{PARTITION}`) "
-                f"LOCATION '{self.warehouse.location(schema, table)}' "
-                f"TBLPROPERTIES ('feedloom.grain' = '{grain}')"
-            )
-        self.warehouse.add_columns(schema, table, [
-            (f.name, f.dataType.simpleString()) for f in out.schema.fields if f.name not in ("_file_id", PARTITION)
-        ])
-        target = self.spark.table(qualified).columns
-        have = set(out.columns)
-        aligned = out.select(*[(F.col(f"`{c}`") if c in have else F.lit(None)).alias(c) for c in target])
-        data = [c for c in target if c not in ("_file_id", PARTITION)]
-        (aligned.select(*data, "_file_id", PARTITION).hint("rebalance", "_file_id", PARTITION)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_file_id", PARTITION).parquet(self.warehouse.location(schema, table)))
-        self.spark.catalog.recoverPartitions(qualified)
+        self.warehouse.append(out, schema, table, grain, PARTITION, DAILY_REQUIRED if grain == dates.DAY else ())
 
     # ---- reading the result ----------------------------------------------------------------
     def targets(self) -> list[tuple[str, str]]:
-        rows = self.outcomes().where("accepted").select(*TARGET).distinct().collect()
-        return sorted((r["schema_name"], r["table_name"]) for r in rows)
+        """Target tables that hold data. Those that this session's catalog does not know,
+        as after a restart, are registered from their files."""
+        out = []
+        for r in self.outcomes().where("accepted").select(*TARGET, "grain").distinct().collect():
+            schema, table, grain = r
+            if self.warehouse.exists(schema, table) or self.warehouse.reopen(
+                    schema, table, grain, PARTITION, DAILY_REQUIRED if grain == dates.DAY else ()):
+                out.append((schema, table))
+        return sorted(out)
 
     def visible(self, schema: str, table: str) -> DataFrame:
-        """The target's rows from committed batches only."""
-        t = self.spark.table(self.warehouse.qualified(schema, table))
-        committed = broadcast_if_small(self.committed_batches().withColumnRenamed("batch_id", "_batch"))
-        return t.join(committed, "_batch", "left_semi")
+        """The target's rows from committed batches only; with ``reload_paths``, of each path
+        those of its latest request."""
+        shown = self.outcomes().where(
+            F.col("accepted") & (F.col("schema_name") == F.lit(schema)) & (F.col("table_name") == F.lit(table)))
+        if self.reload_paths:
+            shown = shown.groupBy("path_input").agg(
+                F.max_by(F.struct("batch_id", "request_id"), F.struct(*ORDER)).alias("r")).select("r.*")
+        shown = shown.select(F.col("batch_id").alias("_batch"), F.col("request_id").alias("_request_id"))
+        return self.spark.table(self.warehouse.qualified(schema, table)).join(
+            broadcast_if_small(shown), ["_batch", "_request_id"], "left_semi")
 
     def partition_counts(self) -> DataFrame:
         out = None
@@ -288,6 +277,30 @@ class Replay:
         return out if out is not None else self.spark.createDataFrame(
             [], "table_catalog string, table_schema string, table_name string, partition_id string")
 
+    def partition_listing_by_request(self) -> DataFrame:
+        """The partitions that each accepted request's target held right after it.
+
+        A partition exists from the first request on that put rows there. Each target's
+        partitions, at most one per calendar day, are gathered in one row, which every
+        request of the target then filters by its own place in the order."""
+        accepted = self.outcomes().where("accepted").select("request_id", "requested_at", *TARGET, "grain")
+        held = None
+        for schema, table in self.targets():
+            p = self.visible(schema, table).select(F.col("_request_id").alias("request_id"), PARTITION).distinct()
+            held = p if held is None else held.unionByName(p)
+        if held is None:
+            return self.spark.createDataFrame(
+                [], "request_id bigint, table_catalog string, table_schema string, table_name string, partition_id string")
+        place = F.struct(*ORDER)
+        firsts = held.join(accepted, "request_id").groupBy(*TARGET, PARTITION).agg(F.min(place).alias("first"))
+        by_target = firsts.groupBy(*TARGET).agg(F.collect_list(F.struct("first", PARTITION)).alias("held"))
+        now = F.filter("held", lambda p: p["first"] <= place)
+        return accepted.join(broadcast_if_small(written(by_target, "held_partitions")), TARGET).select(
+            "request_id", "grain", *TARGET, F.explode(now).alias("p")
+        ).select("request_id", F.lit(self.warehouse.catalog_name).alias("table_catalog"),
+                 F.col("schema_name").alias("table_schema"), "table_name",
+                 dates.format_key(F.col(f"p.{PARTITION}"), F.col("grain")).alias("partition_id"))
+
     # ---- driving ------------------------------------------------------------------------------
     def run(self, requests: DataFrame, batch_by: str = "all", stop_at_batch: int | None = None) -> None:
         """Apply every request not yet committed, batch by batch in time order.
@@ -298,25 +311,23 @@ class Replay:
         """
         done = self.outcomes().select("request_id")
         pending = requests.join(done, "request_id", "left_anti")
+        if batch_by not in ("all", "day", "month", "request"):
+            raise ValueError(f"unknown batch_by {batch_by!r}")
+        resolved = written(resolve_requests(pending, self.src, self.prior_grains()), "requests")
         if batch_by == "all":
-            self.apply(pending, stop_before_commit=(stop_at_batch == 0))
+            self._load(resolved, stop_before_commit=(stop_at_batch == 0))
             return
-        if batch_by not in ("day", "month", "request"):
-            raise ValueError(f"unknown batch_by {batch_by!r}")
-        fmt = "yyyyMM" if batch_by == "month" else "yyyyMMdd"
-        keyed = pending.withColumn("_period", F.date_format("requested_at", fmt).cast("long"))
-        periods = [r["_period"] for r in keyed.select("_period").distinct().orderBy("_period").collect()]
+        period = F.date_format("requested_at", "yyyyMM" if batch_by == "month" else "yyyyMMdd")
         i = 0
-        for period in periods:
-            in_period = keyed.where(F.col("_period") == F.lit(period)).drop("_period")
+        for r in resolved.select(period.alias("p")).distinct().orderBy("p").collect():
+            in_period = resolved.where(period.eqNullSafe(F.lit(r["p"])))
             if batch_by != "request":
-                self.apply(in_period, stop_before_commit=(stop_at_batch == i))
+                self._load(in_period, stop_before_commit=(stop_at_batch == i))
                 i += 1
                 continue
             # one request at a time; only one day's request ids reach the driver at once
-            ids = [r["request_id"] for r in in_period.select("request_id", *ORDER).orderBy(*ORDER).collect()]
-            for request_id in ids:
-                self.apply(in_period.where(F.col("request_id") == F.lit(request_id)),
+            for q in in_period.select(*ORDER).orderBy(*ORDER).collect():
+                self._load(in_period.where(F.col("request_id") == F.lit(q["request_id"])),
                            stop_before_commit=(stop_at_batch == i))
                 i += 1
 
@@ -369,6 +380,27 @@ def dataset_partition_listing(spark: SparkSession, base_dir: str) -> DataFrame:
     return replay_all(spark, base_dir, "partition_listing").partition_listing()
 
 
+def partition_listing_by_request(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replay all requests; the partitions each target held right after every accepted one."""
+    return replay_all(spark, base_dir, "listing_by_request").partition_listing_by_request()
+
+
+def warehouse_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replay all requests; per target partition, the rows that its delivered files hold, each
+    file once, against the rows that the table holds. Fewer loaded than expected rows were
+    never loaded, more were loaded again."""
+    replay = replay_all(spark, base_dir, "reconciliation")
+    rows = replay.src.rows(keep_text=False)
+    load_date = field_by_name(F.col("fields"), F.col("names"), LOAD_DATE)
+    expected = rows.select(
+        F.col("dataset_name").alias("table_schema"), F.col("feed_table").alias("table_name"),
+        dates.partition_key(load_date, F.col("grain")).alias(PARTITION), F.lit(1).alias("expected"), F.lit(0).alias("loaded"))
+    loaded = replay.partition_counts().select(
+        "table_schema", "table_name", PARTITION, F.lit(0).alias("expected"), F.col("n_rows").alias("loaded"))
+    return expected.unionByName(loaded).groupBy("table_schema", "table_name", PARTITION).agg(
+        F.sum("expected").alias("n_expected"), F.sum("loaded").alias("n_loaded"))
+
+
 def loaded_rows_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replay all requests; per target partition, loaded rows and distinct line texts.
     A deduplicated copy of each target (one row per line text) is written alongside."""
@@ -431,9 +463,10 @@ def load_replay_restart(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def partition_overwrite_reload(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Idempotent replay: reloading a path replaces that path's earlier rows."""
+    """Idempotent replay, month by month: of each path a target shows only the rows that the
+    latest request put there, so loading a path again replaces its earlier rows."""
     replay = new_replay(spark, base_dir, "overwrite_reload", reload_paths=True)
-    replay.run(_requests(spark, base_dir), batch_by="day")
+    replay.run(_requests(spark, base_dir), batch_by="month")
     return replay.partition_counts()
 
 

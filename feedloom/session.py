@@ -73,3 +73,11 @@ def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES)
     """
     size = df.select(F.sum(payload_bytes(df)).alias("b")).first()["b"] or 0
     return F.broadcast(df) if size <= limit_bytes else df
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written below the shared folder and read back: a small table that several
+    steps reuse, which holds no session memory and does not depend on its executors."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,6 +74,21 @@ class Warehouse:
             f"LOCATION '{self.location(schema, table)}' TBLPROPERTIES ({props})"
         )
 
+    def reopen(self, schema: str, table: str, grain: str, partition_col: str = "partition",
+               cluster_by: tuple[str, ...] = ()) -> bool:
+        """Register a table whose files are known only to another session's catalog, with
+        all their columns and partitions. False when its location holds no data."""
+        try:
+            stored = self.spark.read.option("mergeSchema", True).parquet(self.location(schema, table))
+        except AnalysisException as exc:
+            if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return False
+            raise
+        columns = [(f.name, f.dataType.simpleString()) for f in stored.schema.fields if f.name != partition_col]
+        self.create(schema, table, columns, grain, partition_col, cluster_by)
+        self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(schema, table)}")
+        return True
+
     def grain(self, schema: str, table: str) -> str | None:
         if not self.exists(schema, table):
             return None
@@ -95,8 +111,8 @@ class Warehouse:
                partition_col: str = "partition", cluster_by: tuple[str, ...] = ()) -> None:
         """Append ``df`` (which carries ``partition_col``) to the table.
 
-        Creates the table on first use; adds columns the table lacks; refuses a grain
-        mismatch. Rows are rebalanced on the partition key (adaptive execution splits a
+        Creates the table on first use, taking over files already at its location; adds
+        columns the table lacks; refuses a grain mismatch. Rows are rebalanced on the partition key (adaptive execution splits a
         large day instead of sending it to one task) and sorted within each task by the
         partition key and the cluster keys, so every written file is clustered.
         """
@@ -104,7 +120,8 @@ class Warehouse:
         existing = self.grain(schema, table)
         if existing is not None and existing != grain:
             raise GrainConflict(f"{schema}.{table} is {existing}-partitioned, load is {grain}")
-        new = not self.exists(schema, table)
+        if existing is None:
+            self.reopen(schema, table, grain, partition_col, cluster_by)
         self.create(schema, table, columns, grain, partition_col, cluster_by)
         self.add_columns(schema, table, columns)
         target = self.columns(schema, table)
@@ -117,9 +134,6 @@ class Warehouse:
         sort_keys = [partition_col] + [c for c in cluster_by if c.lower() in have]
         out = out.sortWithinPartitions(*sort_keys)
         out.write.insertInto(self.qualified(schema, table))
-        if new:
-            # the location may hold partitions that only another session's catalog knew
-            self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(schema, table)}")
 
     # ---- metadata -------------------------------------------------------------------------
     def partitions(self, schema: str, table: str, partition_col: str = "partition") -> DataFrame:
@@ -154,10 +168,3 @@ def list_partitions(warehouse: Warehouse, schema: str) -> DataFrame:
         out = p if out is None else out.unionByName(p)
     return out if out is not None else spark.createDataFrame(
         [], "table_catalog string, table_schema string, table_name string, partition_id string")
-
-
-def append_to_partition(spark: SparkSession, df: DataFrame, table: str, day, partition_col: str = "partition") -> None:
-    """Append a whole batch to one named partition of an existing table."""
-    out = df.withColumn(partition_col, F.lit(day).cast("date"))
-    cols = spark.table(table).columns
-    out.select(*[F.col(_ident(c)) if c in out.columns else F.lit(None).alias(c) for c in cols]).write.insertInto(table)

@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions import dates
-from feedloom.functions.fields import header_names, split_fields
+from feedloom.functions.fields import column_names, header_names, split_fields
 from feedloom.functions.text import is_blank_line, is_valid_utf8, line_text
-from feedloom.session import BROADCAST_LIMIT_BYTES, broadcast_if_small
+from feedloom.session import BROADCAST_LIMIT_BYTES, broadcast_if_small, written
 from feedloom.sources.tables import read_table
 
 
@@ -78,14 +78,15 @@ class FeedSource:
                 )
             )
             files = self.files.select("file_id", "feed_id", "path", "sender", "delivered_at")
-            # one row per file, reused by every job built on this source: cached so the
-            # header lines are scanned once; recomputed from lineage if an executor is lost
-            self._catalog = (
+            # one row per file, reused by every job built on this source: written once, so
+            # the header lines are scanned once
+            self._catalog = written(
                 files.join(feeds, "feed_id", "left")
                 .join(self.headers(), "file_id", "left")
                 .withColumn("period", dates.file_period(F.col("path"), F.col("feed_name")))
-                .withColumn("grain", dates.frequency_grain(F.col("frequency")))
-            ).cache()
+                .withColumn("grain", dates.frequency_grain(F.col("frequency"))),
+                "feed_catalog",
+            )
         return self._catalog
 
     def broadcastable(self, catalog: DataFrame) -> DataFrame:
@@ -96,15 +97,21 @@ class FeedSource:
             self._catalog_small = broadcast_if_small(full, self.broadcast_limit) is not full
         return F.broadcast(catalog) if self._catalog_small else catalog
 
+    def columns(self, catalog: DataFrame, reserved: set[str]) -> list[tuple[str, str]]:
+        """(column, header name) of a table that takes every field of the catalog's files."""
+        names = catalog.select(F.posexplode("names").alias("pos0", "name")).groupBy("name").agg(F.min("pos0").alias("pos0"))
+        return column_names([(r["name"], r["pos0"]) for r in names.collect()], reserved)
+
     def row_counts(self) -> DataFrame:
         """file_id, n_rows: data rows per file (line 2 on, blank lines skipped), counted on
         the raw bytes without decoding or splitting, combined map-side."""
         if self._row_counts is None:
-            # one row per file, reused by every batch of a replay: cached like the catalog
-            self._row_counts = (
+            # one row per file, reused by every batch of a replay: written like the catalog
+            self._row_counts = written(
                 self.raw_lines.where((F.col("line_no") > 1) & ~is_blank_line(F.col("line")))
-                .groupBy("file_id").agg(F.count("*").alias("n_rows"))
-            ).cache()
+                .groupBy("file_id").agg(F.count("*").alias("n_rows")),
+                "feed_row_counts",
+            )
         return self._row_counts
 
     def data_lines(self, catalog: DataFrame | None = None) -> DataFrame:
@@ -118,11 +125,13 @@ class FeedSource:
         )
 
     # ---- one row per data line ----------------------------------------------------
-    def rows(self, catalog: DataFrame | None = None, keep_text: bool = True) -> DataFrame:
+    def rows(self, catalog: DataFrame | None = None, keep_text: bool = True,
+             file_ids: list[int] | None = None) -> DataFrame:
         """Data rows of every file: line 2 on, blank lines skipped, fields split.
 
         Columns: the catalog's columns, line_no, text, fields (array of values after
-        quoting and null rules) and n_fields.
+        quoting and null rules) and n_fields. ``file_ids``, when the caller knows the
+        catalog's few files, lets the scan skip the stored blocks of all others.
         """
         cat = self.broadcastable(catalog if catalog is not None else self.catalog())
         # text and fields are computed on the line side, below the join: filters that
@@ -130,8 +139,9 @@ class FeedSource:
         # the parse expression copied into them
         # lines are first narrowed to the catalog's files (a semi join on file_id) so
         # that only the selected files are decoded and split
+        stored = self.raw_lines if file_ids is None else self.raw_lines.where(F.col("file_id").isin(file_ids))
         data = (
-            self.raw_lines.where((F.col("line_no") > 1) & ~is_blank_line(F.col("line")))
+            stored.where((F.col("line_no") > 1) & ~is_blank_line(F.col("line")))
             .join(cat.select("file_id"), "file_id", "left_semi")
             .select("file_id", "line_no", line_text(F.col("line")).alias("text"))
             .withColumn("fields", split_fields(F.col("text")))

@@ -25,6 +25,11 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # one session runs thousands of jobs; their records would fill a small heap
+        .config("spark.ui.retainedJobs", "20")
+        .config("spark.ui.retainedStages", "20")
+        .config("spark.ui.retainedTasks", "1000")
+        .config("spark.sql.ui.retainedExecutions", "5")
     )
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
