@@ -28,17 +28,24 @@ from feedloom.sources.tables import read_table
 
 #: contractions, words, numbers, other characters and white space are encoded separately
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: pieces and token pairs a worker remembers
+#: pieces and token pairs a worker remembers; pieces are kept in two halves, so that those
+#: still in use outlast the dropping of the older half
 REMEMBERED = 1 << 19
 
 
+def token_bytes(table: bytes) -> dict[int, bytes]:
+    """The bytes of every token by its rank."""
+    return {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, table.splitlines())}
+
+
 class Encoder(dict):
-    """Maps a piece of text to its token ids, remembering pieces already encoded."""
+    """Maps a piece of text to its token ids, four bytes each, remembering pieces already encoded."""
 
     def __init__(self, table: bytes):
         super().__init__()
-        self.tokens = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, table.splitlines())}
-        self.ranks = {token.decode("latin-1"): rank for rank, token in self.tokens.items()}
+        self.ranks = {token.decode("latin-1"): rank for rank, token in token_bytes(table).items()}
+        self.codes = {token: rank.to_bytes(4, "little") for token, rank in self.ranks.items()}
+        self.older: dict[str, bytes] = {}
         self.width = max(map(len, self.ranks))
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for token in self.ranks:
@@ -52,7 +59,7 @@ class Encoder(dict):
                     self.longest[start] = start if start in self.ranks else self.longest[start[:-1]]
         self.shorter = {token: self.longest[token[:-1]] for token in self.ranks}
         #: the rank of two parts that never merge
-        self.never = 1 + max(self.tokens)
+        self.never = 1 + max(self.ranks.values())
         self.merges = lru_cache(None)(self._merges)
         self.fits = lru_cache(REMEMBERED)(self._fits)
 
@@ -89,43 +96,46 @@ class Encoder(dict):
             else:
                 j += 1
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        text = piece.encode().decode("latin-1")
-        if text in self.ranks:
-            ids = (self.ranks[text],)
-        else:
-            ids = tuple(self.ranks[t] for t in self._tokens(text))
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.older.get(piece)
+        if ids is None:
+            text = piece.encode().decode("latin-1")
+            ids = self.codes.get(text) or b"".join(map(self.codes.__getitem__, self._tokens(text)))
         if len(piece) < 100:
             self[piece] = ids
         return ids
 
     def _tokens(self, text: str) -> list[str]:
-        longest, shorter, fits, prefix = self.longest, self.shorter, self.fits, self.automaton.longest_prefix
+        longest, shorter, fits, prefix, width = self.longest, self.shorter, self.fits, self.automaton.longest_prefix, self.width
         out: list[str] = []
         untried: dict[int, str | None] = {}  # the next shorter token where one was taken back
-        at = 0
-        while at < len(text):
-            if at in untried:
+        at, size, last = 0, len(text), None
+        while at < size:
+            if untried and at in untried:
                 token = untried[at]
             else:
-                ahead = text[at:at + self.width]
+                ahead = text[at:at + width]
                 token = longest[ahead[:prefix(ahead)]]
-            while token and out and not fits(out[-1], token):
-                token = shorter[token]
+            if last:
+                while token and not fits(last, token):
+                    token = shorter[token]
             if token:
                 out.append(token)
                 at += len(token)
+                last = token
             else:
                 untried[at] = None
                 token = out.pop()
                 at -= len(token)
                 untried[at] = shorter[token]
+                last = out[-1] if out else None
         return out
 
     def encode(self, text: str, pattern: regex.Pattern) -> np.ndarray:
-        if len(self) > REMEMBERED:
+        if len(self) > REMEMBERED // 2:
+            self.older = dict(self)
             self.clear()
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, pattern.findall(text))), dtype=np.int32)
+        return np.frombuffer(b"".join(map(self.__getitem__, pattern.findall(text))), dtype="<i4")
 
 
 _encoders: dict[str, Encoder] = {}
@@ -172,11 +182,10 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
 def decode(encoded: DataFrame, ranks_path: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
     """The bytes that token ids stand for: one row per input row with the id, ``ids`` and
     ``decoded``. Null ids decode to no bytes; an id outside the table is an error."""
-    key, table = _table(ranks_path)
-    shared = encoded.sparkSession.sparkContext.broadcast(table)
+    shared = encoded.sparkSession.sparkContext.broadcast(_table(ranks_path)[1])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = _encoder(key, shared.value).tokens.__getitem__
+        token = token_bytes(shared.value).__getitem__
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
