@@ -1,7 +1,8 @@
 """Passages that repeat across documents, removed sentence by sentence.
 
-Every run of several consecutive sentences is hashed. Of each run that occurs more than
-once the first occurrence stays; sentences covered by any other occurrence are removed.
+Texts are cut into sentences, and long sentences into pieces. A run of words is hashed from
+every cut forwards and backwards. Of each run that occurs more than once the first occurrence
+stays; pieces whose words are all covered by other occurrences are removed.
 """
 
 from __future__ import annotations
@@ -18,17 +19,19 @@ from feedloom.llm.storage import saved
 from feedloom.session import broadcast_if_small
 from feedloom.sources.tables import read_table
 
-#: a run is the shortest one with as many sentences and words
-RUN_SENTENCES, RUN_WORDS = 3, 20
-#: sentences of more words are also cut behind every word whose own hash picks it, so that
-#: equal passages without full stops are cut at equal places
-LONG_SENTENCE = 16
+#: a run is the shortest one with as many sentences and words, but has RUN_LIMIT words at most
+RUN_SENTENCES, RUN_WORDS, RUN_LIMIT = 3, 20, 35
+#: of so many consecutive words in a sentence (a power of two) the one with the smallest hash
+#: begins a piece, so equal words are cut at equal places. A passage of PIECE_WORDS +
+#: RUN_LIMIT - 1 = 50 words has a cut among its first 16 words, and so holds the run from there
+PIECE_WORDS = 16
 
+_STEP = np.uint64(0xD6E8FEB86659FD93)
 _ENDS = np.isin(np.arange(256), np.frombuffer(b".!?", dtype=np.uint8))
 
 
-class _Sentences:
-    """Word positions where the sentences of some texts begin, and their hashes."""
+class _Pieces:
+    """Word positions where the sentences of some texts begin, and their pieces."""
 
     def __init__(self, texts: pa.Array):
         self.words = text = words.Words(texts, words.WHITE_SPACE)
@@ -40,61 +43,85 @@ class _Sentences:
         begins = np.zeros(n + 1, dtype=bool)
         begins[1:] = final
         begins[text.bounds] = True
-        position = np.arange(n + 1)
-        sizes = np.diff(np.append(np.flatnonzero(begins[:n]), n))
-        picked = np.zeros(n + 1, dtype=bool)
-        picked[1:] = ((text.hashes & np.uint64(7)) == 0) & np.repeat(sizes > LONG_SENTENCE, sizes)
-        begins |= picked
+        self.sentences = np.flatnonzero(begins)
+        begins[self._smallest(np.cumsum(begins[:n]))] = True
         self.starts = np.flatnonzero(begins[:n])
+        self.ends = np.append(self.starts[1:], n)[:len(self.starts)]
         self.bounds = np.searchsorted(self.starts, text.bounds)
-        within = position[:n] - np.maximum.accumulate(np.where(begins[:n], position[:n], 0)) if n else position[:0]
-        coded = words.mix(text.hashes + within.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-        self.hashes = words.mix(np.add.reduceat(coded, self.starts)) if n else coded
-
-    def runs(self, document: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """First and last sentence (exclusive) and hash of the runs in one text."""
-        a, b = self.bounds[document], self.bounds[document + 1]
-        starts = np.append(self.starts[a:b], self.words.bounds[document + 1])
-        first = np.arange(b - a)
-        last = np.maximum(first + RUN_SENTENCES, np.searchsorted(starts, starts[:-1] + RUN_WORDS))
-        first, last = first[last <= b - a], last[last <= b - a]
-        out = (last - first).astype(np.uint64)
-        for k in range(int((last - first).max(initial=0))):
-            inside = first + k < last
-            out[inside] = words.mix(out[inside] * np.uint64(0xD6E8FEB86659FD93) + self.hashes[a + first[inside] + k])
-        return first, last, out
+
+    def _smallest(self, sentence: np.ndarray) -> np.ndarray:
+        """Position of the smallest hash among each PIECE_WORDS words of one sentence."""
+        hashes, at, width = self.words.hashes, np.arange(len(sentence)), 1
+        while width < PIECE_WORDS:
+            left, right = at[:-width], at[width:]
+            at = np.where(hashes[right] < hashes[left], right, left)
+            width *= 2
+        return at[sentence[:len(at)] == sentence[PIECE_WORDS - 1:]]
+
+    def runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Text, first and last word (exclusive) within it, and hash of every run."""
+        begins, bounds = self.sentences, self.words.bounds
+        text = np.repeat(np.arange(len(bounds) - 1), np.diff(self.bounds))
+        top = len(begins) - 1
+
+        def begin(index: np.ndarray, beyond: np.ndarray) -> np.ndarray:
+            return np.where((index >= 0) & (index <= top), begins[np.clip(index, 0, top)], beyond)
+
+        far = self.starts + RUN_LIMIT
+        last = np.minimum(far, np.maximum(begin(np.searchsorted(begins, self.starts, side="right") + RUN_SENTENCES - 1, far),
+                                          begin(np.searchsorted(begins, self.starts + RUN_WORDS), far)))
+        far = self.ends - RUN_LIMIT
+        first = np.maximum(far, np.minimum(begin(np.searchsorted(begins, self.ends) - RUN_SENTENCES, far),
+                                           begin(np.searchsorted(begins, self.ends - RUN_WORDS, side="right") - 1, far)))
+        forwards, backwards = last <= bounds[text + 1], first >= bounds[text]
+        # most runs of whole sentences are found from both ends
+        spans = np.unique(np.concatenate([self.starts[forwards] * (RUN_LIMIT + 1) + (last - self.starts)[forwards],
+                                          first[backwards] * (RUN_LIMIT + 1) + (self.ends - first)[backwards]]))
+        first, size = np.divmod(spans, RUN_LIMIT + 1)
+        out = size.astype(np.uint64)
+        for k in range(RUN_LIMIT):
+            if k >= RUN_WORDS:
+                inside = np.flatnonzero(size > k)
+                out[inside] = out[inside] * _STEP + self.words.hashes[first[inside] + k]
+            else:
+                out = out * _STEP + self.words.hashes[first + k]
+        text = np.searchsorted(bounds, first, side="right") - 1
+        return text, first - bounds[text], first - bounds[text] + size, words.mix(out)
+
+    def covered(self, text: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Whether all words of each piece lie in the given spans of words."""
+        n, begin, end = len(self.words.hashes), self.words.bounds[text], self.words.bounds[text + 1]
+        change = np.bincount(np.minimum(begin + first, end), minlength=n + 1) - np.bincount(np.minimum(begin + last, end), minlength=n + 1)
+        return np.logical_and.reduceat(np.cumsum(change)[:n] > 0, self.starts) if n else np.zeros(0, dtype=bool)
 
 
 def _hash_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in (p for b in batches for p in words.parts(b, "text")):
-        sentences = _Sentences(part.column("text"))
-        found = [sentences.runs(k) for k in range(part.num_rows)]
-        counts = [len(f[0]) for f in found]
-        first, last, run = (np.concatenate(x) for x in zip(*found, strict=True))
+        text, first, last, run = _Pieces(part.column("text")).runs()
         yield pa.RecordBatch.from_arrays(
-            [part.column("id").take(pa.array(np.repeat(np.arange(part.num_rows), counts))), pa.array(first.astype(np.int32)),
+            [part.column("id").take(pa.array(text)), pa.array(first.astype(np.int32)),
              pa.array(last.astype(np.int32)), pa.array(words.signed(run))], names=["id", "first", "last", "run"])
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in (p for b in batches for p in words.parts(b, "text")):
-        sentences = _Sentences(part.column("text"))
-        text = sentences.words
-        kept, counts, removed = [], np.diff(sentences.bounds), []
-        for k, spans in enumerate(part.column("spans").to_pylist()):
-            gone = np.zeros(counts[k], dtype=bool)
-            for span in spans or ():
-                gone[span["first"]:span["last"]] = True
+        pieces = _Pieces(part.column("text"))
+        text, spans = pieces.words, part.column("spans")
+        flat = spans.flatten()
+        of = np.repeat(np.arange(part.num_rows), spans.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+        covered = pieces.covered(of, *(flat.field(c).to_numpy(zero_copy_only=False) for c in ("first", "last")))
+        kept, counts, removed = [], np.diff(pieces.bounds), []
+        for k in range(part.num_rows):
+            gone = covered[pieces.bounds[k]:pieces.bounds[k + 1]]
             removed.append(int(gone.sum()))
             lo, hi = text.offsets[k], text.offsets[k + 1]
             if not removed[-1]:
                 kept.append(part.column("text")[k].as_py())
                 continue
-            # a sentence reaches up to the next one, so white space goes with what precedes it
-            edges = np.append(text.starts[sentences.starts[sentences.bounds[k]:sentences.bounds[k + 1]]], hi)
-            edges[0] = lo
-            data = text.data.tobytes() if part.num_rows == 1 else text.data[lo:hi].tobytes()
-            edges = edges - (0 if part.num_rows == 1 else lo)
+            # a piece reaches up to the next one, so white space goes with what precedes it
+            edges = np.append(text.starts[pieces.starts[pieces.bounds[k]:pieces.bounds[k + 1]]], hi) - lo
+            edges[0] = 0
+            data = text.data[lo:hi].tobytes()
             kept.append(b"".join(data[edges[s]:edges[s + 1]] for s in np.flatnonzero(~gone)).decode())
         yield pa.RecordBatch.from_arrays(
             [part.column("id"), pa.array(kept, pa.string()), pa.array(counts.astype(np.int64)), pa.array(removed, pa.int64()),
@@ -105,10 +132,12 @@ def without_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """Remove sentences that lie in a passage already seen in another place.
 
     Sentences end at ``.``, ``!``, ``?`` or a line break; letter case of A-Z and the amount
-    of white space do not matter. Passages of three or more sentences and twenty or more
-    words are found wherever they occur. The occurrence with the smallest id, then position,
-    stays. Returns one row per input row: the id, the remaining text, ``n_sentences``,
-    ``n_removed`` and ``repeats`` (ids that hold the occurrences that stay, sorted). Null,
+    of white space do not matter. Found wherever they occur are passages of three or more
+    whole sentences and twenty or more words, and all passages of fifty or more words. Where
+    one begins or ends within a sentence, up to 15 words at that end may stay. The occurrence
+    with the smallest id, then position, stays. Returns one row per input row: the id, the
+    remaining text, ``n_sentences`` (pieces of long sentences count singly), ``n_removed``
+    and ``repeats`` (ids that hold the occurrences that stay, sorted). Null,
     empty and short texts come back as they are; rows that repeat an id lose the same
     sentences.
     """

@@ -130,6 +130,33 @@ def test_repeated_passages_stay_once(spark):
     assert [rows[k + 3]["text"] for k in range(6)] == ODD[:6]
 
 
+@pytest.mark.parametrize("stops", [0, 13, 25])
+def test_fifty_shared_words_are_found_wherever_they_begin(spark, stops):
+    """Passages of 50 words that begin anywhere in texts with long sentences or none."""
+    rng = random.Random(6)
+
+    def made(n, at):
+        out = prose(rng, n).split()
+        return [w + "." if stops and (k + at) % stops == 0 else w for k, w in enumerate(out)]
+
+    docs = []
+    for k in range(100):
+        passage = made(50, k)
+        docs += [" ".join(made(30 + k % 17, 3) + passage + made(40, 5)) for _ in range(2)]
+    rows = {r["doc_id"]: r for r in repeated_spans.without_repeated_spans(texts(spark, docs)).collect()}
+    assert all(rows[k]["text"] == docs[k] for k in range(0, 200, 2))
+    assert [k for k in range(1, 200, 2) if rows[k]["repeats"] != [k - 1] or not rows[k]["n_removed"]] == []
+
+
+def test_copied_sentences_leave_nothing_behind(spark):
+    rng = random.Random(7)
+    own = [prose(rng, 12) + "." for _ in range(4)]
+    passage = " ".join(prose(rng, n) + "." for n in (40, 8, 3, 2))
+    docs = [f"{own[0]} {passage} {own[1]}", f"{own[2]} {passage} {own[3]}", None, ""]
+    rows = {r["doc_id"]: r["text"] for r in repeated_spans.without_repeated_spans(texts(spark, docs)).collect()}
+    assert rows == {0: docs[0], 1: f"{own[2]} {own[3]}", 2: None, 3: ""}
+
+
 def test_shards_are_balanced_and_gapless(spark):
     rng = random.Random(5)
     docs = [prose(rng, rng.randrange(1, 60)) for _ in range(500)] + [None, ""]
