@@ -226,9 +226,10 @@ def upsert_current_state(spark: SparkSession, table_path: str | None, updates: D
 
 def _delivery_halves(src: FeedSource, updates: DataFrame) -> list[DataFrame]:
     """``updates`` in two batches: those of files delivered in the first half of the
-    delivery period, then those of the second."""
+    delivery period or at an unknown time, then those of the second."""
     ends = src.files.agg(F.min("delivered_at").alias("a"), F.max("delivered_at").alias("b")).first()
-    early = F.lit(True) if ends["a"] is None else F.col("version.delivered_at") <= F.lit(ends["a"] + (ends["b"] - ends["a"]) / 2)
+    early = F.lit(True) if ends["a"] is None else F.coalesce(
+        F.col("version.delivered_at") <= F.lit(ends["a"] + (ends["b"] - ends["a"]) / 2), F.lit(True))
     return [updates.where(early), updates.where(~early)]
 
 

@@ -2,6 +2,8 @@
 versions of their rules."""
 
 import collections
+import datetime
+import types
 
 import pytest
 
@@ -106,3 +108,12 @@ def test_load_date_from_event_time(spark, scale):
         moved[day] += (day and day.strftime("%Y%m%d")) != rec.get("fecha_cargue")
     got = {r.partition: (r.n_rows, r.n_moved) for r in loads.load_date_from_txn_ts(spark, d).collect()}
     assert got == {day: (n[day], moved[day]) for day in n}
+
+
+def test_rows_of_files_without_delivery_time_are_merged(spark):
+    at = datetime.datetime(2024, 1, 1)
+    updates = spark.createDataFrame(
+        [("a", (at,)), ("b", (at + datetime.timedelta(days=9),)), ("c", (None,))], "k string, version struct<delivered_at timestamp>")
+    source = types.SimpleNamespace(files=updates.select("version.delivered_at"))
+    first, second = feed_marts._delivery_halves(source, updates)
+    assert sorted(r["k"] for r in first.collect()) == ["a", "c"] and [r["k"] for r in second.collect()] == ["b"]
