@@ -25,6 +25,8 @@ RUN_SENTENCES, RUN_WORDS, RUN_LIMIT = 3, 20, 35
 #: begins a piece, so equal words are cut at equal places. A passage of PIECE_WORDS +
 #: RUN_LIMIT - 1 = 50 words has a cut among its first 16 words, and so holds the run from there
 PIECE_WORDS = 16
+#: a span of words is one number, its first word * SPAN + the number of its words
+SPAN = 1 << 31
 
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _ENDS = np.isin(np.arange(256), np.frombuffer(b".!?", dtype=np.uint8))
@@ -58,8 +60,8 @@ class _Pieces:
             width *= 2
         return at[sentence[:len(at)] == sentence[PIECE_WORDS - 1:]]
 
-    def runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Text, first and last word (exclusive) within it, and hash of every run."""
+    def runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text, span within it (first word * SPAN + number of words) and hash of every run."""
         begins, bounds = self.sentences, self.words.bounds
         text = np.repeat(np.arange(len(bounds) - 1), np.diff(self.bounds))
         top = len(begins) - 1
@@ -75,9 +77,9 @@ class _Pieces:
                                            begin(np.searchsorted(begins, self.ends - RUN_WORDS, side="right") - 1, far)))
         forwards, backwards = last <= bounds[text + 1], first >= bounds[text]
         # most runs of whole sentences are found from both ends
-        spans = np.unique(np.concatenate([self.starts[forwards] * (RUN_LIMIT + 1) + (last - self.starts)[forwards],
-                                          first[backwards] * (RUN_LIMIT + 1) + (self.ends - first)[backwards]]))
-        first, size = np.divmod(spans, RUN_LIMIT + 1)
+        spans = np.unique(np.concatenate([self.starts[forwards] * SPAN + (last - self.starts)[forwards],
+                                          first[backwards] * SPAN + (self.ends - first)[backwards]]))
+        first, size = np.divmod(spans, SPAN)
         out = size.astype(np.uint64)
         for k in range(RUN_LIMIT):
             if k >= RUN_WORDS:
@@ -86,30 +88,47 @@ class _Pieces:
             else:
                 out = out * _STEP + self.words.hashes[first + k]
         text = np.searchsorted(bounds, first, side="right") - 1
-        return text, first - bounds[text], first - bounds[text] + size, words.mix(out)
-
-    def covered(self, text: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-        """Whether all words of each piece lie in the given spans of words."""
-        n, begin, end = len(self.words.hashes), self.words.bounds[text], self.words.bounds[text + 1]
-        change = np.bincount(np.minimum(begin + first, end), minlength=n + 1) - np.bincount(np.minimum(begin + last, end), minlength=n + 1)
+        return text, spans - bounds[text] * SPAN, words.mix(out)
+
+    def covered(self, text: np.ndarray, spans: np.ndarray) -> np.ndarray:
+        """Whether all words of each piece lie in the given spans."""
+        n, end = len(self.words.hashes), self.words.bounds[text + 1]
+        first, size = np.divmod(spans, SPAN)
+        first = first + self.words.bounds[text]
+        change = np.bincount(np.minimum(first, end), minlength=n + 1) - np.bincount(np.minimum(first + size, end), minlength=n + 1)
         return np.logical_and.reduceat(np.cumsum(change)[:n] > 0, self.starts) if n else np.zeros(0, dtype=bool)
 
 
 def _hash_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in (p for b in batches for p in words.parts(b, "text")):
-        text, first, last, run = _Pieces(part.column("text")).runs()
+        text, spans, run = _Pieces(part.column("text")).runs()
+        yield pa.RecordBatch.from_arrays(
+            [part.column("id").take(pa.array(text)), pa.array(spans), pa.array(words.signed(run))], names=["id", "span", "run"])
+
+
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the sorted spans of each text that overlap or touch: a copied text has one."""
+    for batch in batches:
+        spans = batch.column("spans")
+        of = np.repeat(np.arange(batch.num_rows), spans.value_lengths().to_numpy(zero_copy_only=False))
+        first, size = np.divmod(spans.flatten().to_numpy(zero_copy_only=False), SPAN)
+        first = first + of * SPAN
+        upto = np.maximum.accumulate(first + size)
+        at = np.flatnonzero(np.append(True, first[1:] > upto[:-1])[:len(first)])
+        end = upto[np.append(at[1:], len(first))[:len(at)] - 1]
+        merged = (first[at] - of[at] * SPAN) * SPAN + end - first[at]
+        offsets = np.searchsorted(of[at], np.arange(batch.num_rows + 1)).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
-            [part.column("id").take(pa.array(text)), pa.array(first.astype(np.int32)),
-             pa.array(last.astype(np.int32)), pa.array(words.signed(run))], names=["id", "first", "last", "run"])
+            [batch.column("id"), pa.ListArray.from_arrays(pa.array(offsets), pa.array(merged)), batch.column("repeats")],
+            names=["id", "spans", "repeats"])
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in (p for b in batches for p in words.parts(b, "text")):
         pieces = _Pieces(part.column("text"))
         text, spans = pieces.words, part.column("spans")
-        flat = spans.flatten()
         of = np.repeat(np.arange(part.num_rows), spans.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-        covered = pieces.covered(of, *(flat.field(c).to_numpy(zero_copy_only=False) for c in ("first", "last")))
+        covered = pieces.covered(of, spans.flatten().to_numpy(zero_copy_only=False))
         kept, counts, removed = [], np.diff(pieces.bounds), []
         for k in range(part.num_rows):
             gone = covered[pieces.bounds[k]:pieces.bounds[k + 1]]
@@ -143,13 +162,17 @@ def without_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     kind = docs.schema[id_col].dataType.simpleString()
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    runs = saved(source.mapInArrow(_hash_runs, f"id {kind}, first int, last int, run long"), "repeated_spans")
-    # written first, so that the join can split a run that a large part of all texts holds
-    stays = saved(runs.groupBy("run").agg(F.min(F.struct("id", "first")).alias("stays"), F.count("*").alias("n"))
-                  .where("n > 1").select("run", "stays"), "repeated_spans")
-    again = runs.join(broadcast_if_small(stays), "run").where(~F.struct("id", "first").eqNullSafe(F.col("stays")))
+    runs = saved(source.mapInArrow(_hash_runs, f"id {kind}, span long, run long"), "repeated_spans")
+    # most runs occur once, so only hashes are compared at first. Tables are written before a
+    # join, so that it can split a run that a large part of all texts holds
+    repeated = saved(runs.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run"), "repeated_spans")
+    places = saved(runs.join(broadcast_if_small(repeated), "run", "left_semi"), "repeated_spans")
+    stays = saved(places.groupBy("run").agg(F.min(F.struct("id", "span")).alias("stays")), "repeated_spans")
+    # grows with the copied text, so it is never sent through the driver
+    again = places.join(stays.hint("merge"), "run").where(~F.struct("id", "span").eqNullSafe(F.col("stays")))
     spans = saved(again.groupBy("id").agg(
-        F.collect_set(F.struct("first", "last")).alias("spans"), F.sort_array(F.collect_set("stays.id")).alias("repeats")), "repeated_spans")
+        F.sort_array(F.collect_set("span")).alias("spans"), F.sort_array(F.collect_set("stays.id")).alias("repeats"))
+        .mapInArrow(_merge, f"id {kind}, spans array<long>, repeats array<{kind}>"), "repeated_spans")
     return source.join(broadcast_if_small(spans), "id", "left").mapInArrow(
         _remove, f"id {kind}, text string, n_sentences long, n_removed long, repeats array<{kind}>").select(
         F.col("id").alias(id_col), F.col("text").alias(text_col), "n_sentences", "n_removed", "repeats")

@@ -11,6 +11,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 # default ceiling for a broadcast side, in bytes of estimated row payload
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
@@ -45,22 +46,26 @@ def new_label(prefix: str = "fl") -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
 
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.coalesce(F.octet_length(value), F.lit(0)).cast("long")
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value.getField(f.name), f.dataType) for f in kind.fields), F.lit(16).cast("long"))
+    if isinstance(kind, MapType):
+        return (_value_bytes(F.map_keys(value), ArrayType(kind.keyType))
+                + _value_bytes(F.map_values(value), ArrayType(kind.valueType)))
+    if isinstance(kind, ArrayType):
+        if not isinstance(kind.elementType, (StringType, BinaryType, StructType, MapType, ArrayType)):
+            return F.lit(8).cast("long") + 8 * F.coalesce(F.array_size(value), F.lit(0))
+        each = F.aggregate(value, F.lit(0).cast("long"), lambda total, x: total + 8 + _value_bytes(x, kind.elementType))
+        return F.lit(8).cast("long") + F.coalesce(each, F.lit(0))
+    return F.lit(8).cast("long")
+
+
 def payload_bytes(df: DataFrame) -> Column:
-    """Estimated bytes per row: strings and binaries by length, other values by 8."""
-    parts = []
-    for field in df.schema.fields:
-        t = field.dataType.simpleString()
-        c = F.col(f"`{field.name}`")
-        if t in ("string", "binary"):
-            parts.append(F.coalesce(F.octet_length(c), F.lit(0)))
-        elif t.startswith("array<string"):
-            parts.append(F.coalesce(F.aggregate(c, F.lit(0), lambda acc, x: acc + F.coalesce(F.octet_length(x), F.lit(0)) + 8), F.lit(0)))
-        else:
-            parts.append(F.lit(8))
-    total = F.lit(16)
-    for p in parts:
-        total = total + p
-    return total.cast("long")
+    """Estimated bytes per row: strings and binaries by length, arrays, maps and structs by
+    all they hold, other values by 8."""
+    return sum((_value_bytes(F.col(f"`{f.name}`"), f.dataType) for f in df.schema.fields), F.lit(16).cast("long"))
 
 
 def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:

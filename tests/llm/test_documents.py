@@ -9,6 +9,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from feedloom.llm import byte_pairs, decontamination, near_dup, personal_data, repeated_spans, sharding
+from feedloom.session import broadcast_if_small
 
 SCHEMA = "doc_id long, text string, ID string, kept int, spans string"
 
@@ -157,6 +158,16 @@ def test_copied_sentences_leave_nothing_behind(spark):
     assert rows == {0: docs[0], 1: f"{own[2]} {own[3]}", 2: None, 3: ""}
 
 
+def test_lists_count_towards_the_broadcast_limit(spark):
+    span = F.struct(F.lit(1).alias("first"), F.lit("person").alias("kind"))
+    lists = spark.range(10).select("id", F.array_repeat(span, 1000).alias("spans"))
+    assert broadcast_if_small(lists, 100_000) is lists
+    maps = lists.select(F.create_map("id", "spans").alias("by_id"))
+    assert broadcast_if_small(maps, 100_000) is maps
+    few = spark.range(10).select("id", F.array_repeat(span, 2).alias("spans"), F.lit(None).cast("array<struct<a:string>>").alias("none"))
+    assert broadcast_if_small(few, 100_000) is not few
+
+
 def test_shards_are_balanced_and_gapless(spark):
     rng = random.Random(5)
     docs = [prose(rng, rng.randrange(1, 60)) for _ in range(500)] + [None, ""]
