@@ -17,6 +17,14 @@ from feedloom.llm.storage import saved
 from feedloom.session import broadcast_if_small
 from feedloom.sources.tables import read_table
 
+DOCUMENT_DUPLICATES_SQL = """
+select doc_id, max(doc_id) over same as keep_id, count(*) over same as group_size,
+       doc_id = max(doc_id) over same as kept, text_sha256
+from (select doc_id, sha256(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')) as text_sha256
+      from documents)
+window same as (partition by text_sha256)
+"""
+
 #: bits of one block, the size of a bitmap that Spark's bitmap aggregate builds
 BLOCK_BITS = 32768
 #: filter bits per row; with two bits set by each text about one in 70 single texts is a false hit
