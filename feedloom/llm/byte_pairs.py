@@ -1,9 +1,9 @@
 """Byte-level BPE encoding and decoding with a given table of token ranks.
 
 A token sequence is what merging by rank gives exactly if that holds for each two adjacent
-tokens. So a piece of text is encoded from left to right: take the longest token that goes
-with the one before, and step back where none does. An Aho-Corasick automaton finds all
-tokens of a piece in one pass, its bytes being read as Latin-1 characters. A token is
+tokens. So a piece of text is encoded from left to right: take the longest token that take the longest token that goes
+with the one before, and step back where none does. The trie of an Aho-Corasick automaton
+finds the longest match at a position, bytes being read as Latin-1 characters. A token is
 tried at most once at a position, which keeps the time linear in the piece's length.
 """
 
@@ -28,9 +28,11 @@ from feedloom.sources.tables import read_table
 
 #: contractions, words, numbers, other characters and white space are encoded separately
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: pieces and token pairs a worker remembers; pieces are kept in two halves, so that those
-#: still in use outlast the dropping of the older half
-REMEMBERED = 1 << 19
+#: pieces and token pairs a worker remembers, about 80 MB; pieces are kept in two halves, so
+#: that those still in use outlast the dropping of the older half
+REMEMBERED = 1 << 18
+#: longer pieces are encoded anew each time, which bounds the memory of those remembered
+REMEMBERED_LENGTH = 32
 
 
 def token_bytes(table: bytes) -> dict[int, bytes]:
@@ -101,7 +103,7 @@ class Encoder(dict):
         if ids is None:
             text = piece.encode().decode("latin-1")
             ids = self.codes.get(text) or b"".join(map(self.codes.__getitem__, self._tokens(text)))
-        if len(piece) < 100:
+        if len(piece) <= REMEMBERED_LENGTH:
             self[piece] = ids
         return ids
 
@@ -154,29 +156,42 @@ def _table(path: str) -> tuple[str, bytes]:
     return hashlib.sha256(table).hexdigest(), table
 
 
+def _encoded(encoder: Encoder, split: regex.Pattern, texts: pa.Array) -> pa.ListArray:
+    ids = [encoder.encode(t or "", split) for t in texts.to_pylist()]
+    offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate(ids))
+
+
+def _decoded(token: dict[int, bytes], lists: pa.ListArray) -> pa.Array:
+    ids = lists.flatten().to_numpy().tolist()
+    ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy()).tolist()
+    return pa.array([b"".join(map(token.__getitem__, ids[a:b])) for a, b in zip([0, *ends], ends)], pa.binary())
+
+
 def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text",
-           pattern: str = SPLIT_PATTERN) -> DataFrame:
+           pattern: str = SPLIT_PATTERN, decoded: bool = False) -> DataFrame:
     """Token ids of every text: one row per input row with the id and ``ids``.
 
     ``ranks_path`` names a file on the driver with a base64 token and its rank per line;
     its content travels with the tasks. No special tokens are recognised. A null or empty
-    text has no ids.
+    text has no ids. With ``decoded`` the ids are also decoded again in the same step, to
+    show that nothing is lost; the bytes are in the column of that name.
     """
     key, table = _table(ranks_path)
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, split = _encoder(key, shared.value), regex.compile(pattern)
+        token = token_bytes(shared.value) if decoded else {}
         for batch in batches:
             for part in words.parts(batch, "text"):
-                ids = [encoder.encode(t or "", split) for t in part.column("text").to_pylist()]
-                offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.ListArray.from_arrays(offsets, np.concatenate(ids))], names=["id", "ids"])
+                ids = _encoded(encoder, split, part.column("text"))
+                columns = {"id": part.column("id"), "ids": ids} | ({"decoded": _decoded(token, ids)} if decoded else {})
+                yield pa.RecordBatch.from_pydict(columns)
 
     kind = docs.schema[id_col].dataType.simpleString()
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return source.mapInArrow(run, f"id {kind}, ids array<int>").withColumnRenamed("id", id_col)
+    return source.mapInArrow(run, f"id {kind}, ids array<int>{', decoded binary' if decoded else ''}").withColumnRenamed("id", id_col)
 
 
 def decode(encoded: DataFrame, ranks_path: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
@@ -185,15 +200,11 @@ def decode(encoded: DataFrame, ranks_path: str, id_col: str = "doc_id", ids_col:
     shared = encoded.sparkSession.sparkContext.broadcast(_table(ranks_path)[1])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = token_bytes(shared.value).__getitem__
+        token = token_bytes(shared.value)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                lists = part.column("ids")
-                ids = lists.flatten().to_numpy().tolist()
-                ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy()).tolist()
-                texts = [b"".join(map(token, ids[a:b])) for a, b in zip([0, *ends], ends)]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], names=["id", "ids", "decoded"])
+                yield pa.RecordBatch.from_arrays([*part.columns, _decoded(token, part.column("ids"))], names=["id", "ids", "decoded"])
 
     kind = encoded.schema[id_col].dataType.simpleString()
     source = encoded.select(F.col(id_col).alias("id"), F.col(ids_col).alias("ids"))
@@ -207,8 +218,7 @@ def default_ranks() -> str:
 
 def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token count and checksums of every document's ids and of the bytes decoded from them."""
-    ranks = default_ranks()
-    coded = decode(encode(read_table(spark, base_dir, "documents"), ranks), ranks)
+    coded = encode(read_table(spark, base_dir, "documents"), default_ranks(), decoded=True)
     return coded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

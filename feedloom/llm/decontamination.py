@@ -75,12 +75,12 @@ def _fingerprints(lengths: list[int] | None, known) -> object:
 
 
 def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  item_id_col: str = "item_id", item_text_col: str = "text", short_items: bool = True) -> DataFrame:
+                  item_id_col: str = "item_id", item_text_col: str = "text", least_words: int = 1) -> DataFrame:
     """Find the words of each document that lie in a passage of a benchmark item.
 
     Words are runs of digits, letters and non-ASCII characters, A-Z taken as a-z. A passage
-    is ten consecutive words of an item, or a whole item of fewer words (left out if
-    ``short_items`` is false). Returns one row per document: the id, ``n_words``, ``hits``
+    is ten consecutive words of an item, or a whole item of fewer words (left out if it has
+    fewer than ``least_words``). Returns one row per document: the id, ``n_words``, ``hits``
     (word positions of the passages, sorted, ends exclusive), ``n_hit`` (words in any of
     them) and ``items`` (ids of the items hit, as sorted strings). Null or empty texts and
     items have no words and hit nothing; repeated items count once by their id. Ids of
@@ -93,7 +93,7 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     wanted = saved(
         source(items, item_id_col, item_text_col).mapInArrow(_fingerprints(None, None), schema)
         .select(F.col("id").alias("item"), F.explode("windows").alias("w"))
-        .select("item", "w.print", "w.whole", "w.length").where(F.lit(short_items) | (F.col("length") == WINDOW_WORDS)).distinct(),
+        .select("item", "w.print", "w.whole", "w.length").where(F.col("length") >= least_words).distinct(),
         "decontamination")
     lengths = sorted(r["length"] for r in wanted.select("length").distinct().collect()) or [WINDOW_WORDS]
     prints = wanted.select("print").distinct()
