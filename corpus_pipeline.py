@@ -16,29 +16,51 @@ from feedloom.session import broadcast_if_small
 from feedloom.sources.tables import read_table
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is not among ``ids``; documents without id stay."""
-    gone = broadcast_if_small(saved(ids.select(F.col("doc_id").alias("gone")).where("gone is not null").distinct(), "pipeline"))
-    return docs.join(gone, F.col("doc_id") == F.col("gone"), "left_anti")
+#: benchmark items of fewer words are everyday phrases and no evidence of a leak
+LEAST_ITEM_WORDS = 5
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a number of their own, ``row_key``, by which stages decide about rows.
+    It is the id where that is unique. Other rows, if there are any, are written with new
+    numbers below all ids."""
+    ids = docs.groupBy(F.col("doc_id").alias("odd")).agg(F.count("*").alias("n")).where("n > 1 or odd is null").select("odd")
+    ids = saved(ids, "pipeline")
+    if ids.isEmpty():
+        return docs.withColumn("row_key", F.col("doc_id"))
+    ids = broadcast_if_small(ids)
+    same = F.col("doc_id").eqNullSafe(F.col("odd"))
+    least = F.lit(docs.agg(F.min("doc_id")).first()[0] or 0)
+    odd = saved(docs.join(ids, same, "left_semi").withColumn("row_key", least - 1 - F.monotonically_increasing_id()), "pipeline")
+    return docs.join(ids, same, "left_anti").withColumn("row_key", F.col("doc_id")).union(odd)
+
+
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The keyed documents without the rejected keys, with the columns of documents."""
+    gone = broadcast_if_small(saved(rejected.select(F.col("row_key").alias("gone")), "pipeline"))
+    return docs.join(gone, F.col("row_key") == F.col("gone"), "left_anti").drop("row_key")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with a toxicity of 0.5 or more."""
     model = toxicity.fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return _without(docs, toxicity.toxicity_scores(docs, model).where("score >= 0.5"))
+    rows = _keyed(docs)
+    return _without(rows, toxicity.toxicity_scores(rows, model, id_col="row_key").where("score >= 0.5"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates, and all
-    documents without words, which belong to no group."""
-    return _without(docs, near_dup.near_duplicates(docs).where("not kept"))
+    """Keep one document of each group of near-duplicates, and all documents without words,
+    which belong to no group."""
+    rows = _keyed(docs)
+    return _without(rows, near_dup.near_duplicates(rows, id_col="row_key").where("not kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that share ten consecutive words with a benchmark item. Items of fewer
-    words are no evidence of a leak and are ignored."""
-    found = decontamination.contamination(docs, read_table(spark, sf_dir, "benchmark"), short_items=False)
-    return _without(docs, found.where("n_hit > 0"))
+    """Drop documents that share ten consecutive words with a benchmark item, or hold a whole
+    item of five to nine words."""
+    rows = _keyed(docs)
+    found = decontamination.contamination(rows, read_table(spark, sf_dir, "benchmark"), id_col="row_key", least_words=LEAST_ITEM_WORDS)
+    return _without(rows, found.where("n_hit > 0"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +77,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
-    ranks = byte_pairs.default_ranks()
-    coded = byte_pairs.decode(byte_pairs.encode(docs, ranks), ranks)
+    coded = byte_pairs.encode(docs, byte_pairs.default_ranks(), decoded=True)
     return coded.select("doc_id", "ids", F.size("ids").alias("n_tokens"), F.decode("decoded", "UTF-8").alias("text"))
 
 
