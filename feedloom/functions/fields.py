@@ -79,21 +79,40 @@ def field_by_name(fields: Column, names: Column, name: str) -> Column:
     return F.get(fields, F.array_position(names, F.lit(name)).cast("int") - 1)
 
 
-def column_names(header_names: list[tuple[str, int]], reserved: set[str]) -> list[tuple[str, str]]:
+def unique_names(names: Column) -> Column:
+    """Header names with a number added to those that repeat an earlier one, so that every
+    field of a file can be told by its name."""
+
+    def add(seen: Column, name: Column) -> Column:
+        numbered = F.transform(F.sequence(F.lit(2), F.size(names) + 1), lambda k: F.concat(name, F.lit("_"), k.cast("string")))
+        free = F.filter(numbered, lambda c: ~F.array_contains(seen, c) & ~F.array_contains(names, c))
+        return F.array_append(seen, F.when(F.array_contains(seen, name), F.get(free, F.lit(0))).otherwise(name))
+
+    return F.when(F.size(F.array_distinct(names)) == F.size(names), names).otherwise(
+        F.aggregate(names, F.array().cast("array<string>"), add))
+
+
+def column_names(header_names: list[tuple[str, int]], reserved: set[str], first: tuple[str, ...] = (),
+                 known: dict[str, str] | None = None) -> list[tuple[str, str]]:
     """A table column for every header name, given with positions: (column, header name).
 
-    Blank names become ``_c<position>``. Names that differ only in letter case from an
-    earlier or a ``reserved`` one get a number, so no input column is lost.
+    Blank names become ``_c<position>``. Names that repeat an earlier or a ``reserved`` one, if only
+    but for letter case, get a number, so no input column is lost. Names in ``first`` are served
+    before all others and so keep their own name. ``known`` holds columns that header names
+    have already, as in a table loaded before; these stay.
     """
-    taken, out = {r.lower() for r in reserved}, []
-    for name, position in sorted(header_names, key=lambda n: (n[1], n[0])):
-        column = base = name if name.strip() else f"_c{position}"
-        number = 2
-        while column.lower() in taken:
-            column, number = f"{base}_{number}", number + 1
-        taken.add(column.lower())
-        out.append((column, name))
-    return out
+    known = known or {}
+    taken, out = {r.lower() for r in (*reserved, *known.values())}, []
+    for name, position in sorted(header_names, key=lambda n: (n[0] not in first, n[1], n[0])):
+        column = known.get(name)
+        if column is None:
+            column = base = name if name.strip() else f"_c{position}"
+            number = 2
+            while column.lower() in taken:
+                column, number = f"{base}_{number}", number + 1
+            taken.add(column.lower())
+        out.append((position, name, column))
+    return [(column, name) for _, name, column in sorted(out)]
 
 
 def has_name(names: Column, name: str) -> Column:

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from feedloom.functions import dates
+from feedloom.functions.fields import column_names
 from feedloom.sinks.warehouse import Warehouse
-from feedloom.sources.delimited import load_profile, preview, read_delimited, schema_report
+from feedloom.sources.delimited import header_line, load_profile, preview, read_delimited, schema_report
 
 DEFAULT_CLUSTER = ("id_type", "city")
 
@@ -49,11 +50,15 @@ def ingest(spark: SparkSession, warehouse: Warehouse, path: str, schema: str, ta
     if cluster_by is None:
         cluster_by = DEFAULT_CLUSTER if grain == dates.DAY else ()
     df = read_delimited(spark, path, **read_options)
-    if read_options.get("schema") is None and date_col in df.columns:
-        # the key is taken from the text as delivered: a single decimal value would
-        # otherwise turn the whole column into numbers
-        as_text = StructType([StructField(f.name, StringType() if f.name == date_col else f.dataType) for f in df.schema.fields])
-        df = read_delimited(spark, path, **{**read_options, "schema": as_text})
+    if read_options.get("schema") is None and read_options.get("header", True) and df.columns:
+        # the reader renames columns whose names repeat, if only but for letter case; the
+        # names are taken from the header instead. The key is taken from the text as delivered:
+        # a single decimal value would otherwise turn the whole column into numbers
+        names = header_line(spark, path, **read_options)
+        columns = column_names([(n, k) for k, n in enumerate(names)], {partition_col}, (date_col, *cluster_by))
+        fields = [StructField(column, StringType() if column == date_col else f.dataType)
+                  for (column, _), f in zip(columns, df.schema.fields, strict=True)]
+        df = read_delimited(spark, path, **{**read_options, "schema": StructType(fields), "enforce_header": False})
     missing = [c for c in (date_col, *cluster_by) if c not in df.columns]
     if missing:
         raise ValueError(f"input lacks required columns {missing}")

@@ -59,7 +59,7 @@ def load_landing_folder(spark: SparkSession, folder: str, warehouse: Warehouse,
             first_place[name] = min(place, first_place.get(name, place))
             if types.setdefault(name, inferred[place].dataType) != inferred[place].dataType:
                 types[name] = StringType()
-    column = {raw: c for c, raw in column_names(list(first_place.items()), {PARTITION, SOURCE_FILE, "_metadata"})}
+    column = {raw: c for c, raw in column_names(list(first_place.items()), {PARTITION, SOURCE_FILE, "_metadata"}, (LOAD_DATE, *cluster_by))}
     rows: DataFrame | None = None
     for names, paths in groups.items():
         fields = StructType([StructField(column[n], types[n]) for n in names])

@@ -110,7 +110,7 @@ def load_feed_files(spark: SparkSession, src: FeedSource, frequency: str, wareho
     targets: dict[tuple[str, str], list[tuple[str, str, str]]] = {}
     for key in {(r["dataset_name"], r["feed_table"]) for r in target_columns}:
         own = {r["name"]: r for r in target_columns if (r["dataset_name"], r["feed_table"]) == key}
-        named = column_names([(name, r["pos0"]) for name, r in own.items()], {PARTITION, *LINEAGE})
+        named = column_names([(name, r["pos0"]) for name, r in own.items()], {PARTITION, *LINEAGE}, (LOAD_DATE, *DAILY_CLUSTER))
         targets[key] = [(column, name, own[name]["data_type"]) for column, name in named]
 
     def write(target):

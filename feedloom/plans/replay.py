@@ -31,7 +31,7 @@ from __future__ import annotations
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,7 +43,7 @@ from feedloom.operators.feed_quality import column_bits_of
 from feedloom.session import broadcast_if_small, new_label, new_work_dir, written
 from feedloom.sinks.warehouse import Warehouse
 from feedloom.sources.feeds import FeedSource
-from feedloom.sources.tables import read_table
+from feedloom.sources.tables import read_if_any, read_table
 
 LOAD_DATE = "fecha_cargue"
 PARTITION = "partition"
@@ -71,12 +71,14 @@ def resolve_requests(requests: DataFrame, src: FeedSource, prior_grains: DataFra
     took in earlier batches. Returns the requests with grain, file_id, n_rows (rows of
     the file), accepted and reason.
     """
-    cat = src.catalog().select(F.col("path").alias("path_input"), "file_id", "names")
-    n_rows = src.row_counts()
     asked = requests.withColumn("grain", dates.frequency_grain(F.col("frequency")))
     # requests of an unknown frequency are refused without looking at any input
     refused = asked.where(F.col("grain").isNull()).select(
         "*", F.lit("bad_frequency").alias("reason"), F.lit(False).alias("accepted"), F.lit(0).cast("long").alias("n_rows"))
+    if asked.where(F.col("grain").isNotNull()).isEmpty():
+        return refused.withColumn("file_id", F.lit(None).cast("long"))
+    cat = src.catalog().select(F.col("path").alias("path_input"), "file_id", "names")
+    n_rows = src.row_counts()
     req = (
         asked.where(F.col("grain").isNotNull())
         .join(src.broadcastable(cat), "path_input", "left")
@@ -125,6 +127,7 @@ class Replay:
     warehouse: Warehouse
     state_dir: str
     reload_paths: bool = False
+    _columns: dict[tuple[str, str], dict[str, str]] = field(default_factory=dict, repr=False)
 
     # ---- progress log ----------------------------------------------------------------
     @property
@@ -133,12 +136,7 @@ class Replay:
 
     def outcomes(self) -> DataFrame:
         """Outcome of every request of every committed batch."""
-        try:
-            return self.spark.read.schema(OUTCOME_SCHEMA).parquet(self.progress_path)
-        except Exception as exc:  # nothing committed yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], OUTCOME_SCHEMA)
-            raise
+        return read_if_any(self.spark, self.progress_path, OUTCOME_SCHEMA)
 
     def committed_batches(self) -> DataFrame:
         return self.outcomes().select("batch_id").distinct()
@@ -209,6 +207,22 @@ class Replay:
         table_schema, table_name, partition_id)."""
         return self.spark.read.parquet(self.listings_path)
 
+    def _target_columns(self, schema: str, table: str, catalog: DataFrame) -> list[tuple[str, str]]:
+        """(column, header name) for all header names of the catalog's files.
+
+        A header name keeps the column that the target's first load with it chose, in whatever
+        order later files have their fields. New choices are logged before rows are written."""
+        log = f"{self.state_dir}/columns/{Warehouse.folder(schema, table)}"
+        known = self._columns.get((schema, table))
+        if known is None:
+            known = {r["name"]: r["column"] for r in read_if_any(self.spark, log, "name string, column string").collect()}
+        columns = self.src.columns(catalog, {PARTITION, "_request_id", "_file_id", "_line_no", "_batch"}, (LOAD_DATE, *DAILY_REQUIRED), known)
+        new = [(name, column) for column, name in columns if name not in known]
+        if new:
+            self.spark.createDataFrame(new, "name string, column string").coalesce(1).write.mode("append").parquet(log)
+        self._columns[schema, table] = known | dict(new)
+        return columns
+
     def _append_target(self, accepted: DataFrame, schema: str, table: str, grain: str, batch_id: int) -> None:
         mine = accepted.where((F.col("schema_name") == F.lit(schema)) & (F.col("table_name") == F.lit(table)))
         if self.reload_paths:
@@ -224,7 +238,7 @@ class Replay:
         else:
             req, file_ids = broadcast_if_small(req), None
             cat = self.src.catalog().join(req.select("file_id").distinct(), "file_id", "left_semi")
-        cols = self.src.columns(cat, {PARTITION, "_request_id", "_file_id", "_line_no", "_batch"})
+        cols = self._target_columns(schema, table, cat)
         rows = self.src.rows(catalog=cat, keep_text=False, file_ids=file_ids).join(req, "file_id")
         out = rows.select(
             *[field_by_name(F.col("fields"), F.col("names"), raw).alias(c) for c, raw in cols],
@@ -351,8 +365,10 @@ def replay_all(spark: SparkSession, base_dir: str, purpose: str = "replay") -> R
 
 def load_request_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run every load request and report each outcome: accepted, grain, rows appended
-    (counted back from the target tables) and the rejection reason."""
+    (counted back from the target tables) and the rejection reason. The partitions that each
+    accepted request's target held after it are written beside the replay's log."""
     replay = replay_all(spark, base_dir, "request_run")
+    replay.partition_listing_by_request().write.parquet(f"{replay.state_dir}/listings_by_request")
     written = None
     for schema, table in replay.targets():
         c = replay.visible(schema, table).groupBy(F.col("_request_id").alias("request_id")).agg(

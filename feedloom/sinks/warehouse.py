@@ -51,8 +51,12 @@ class Warehouse:
     def qualified(self, schema: str, table: str) -> str:
         return f"{_ident(self.database(schema))}.{_ident(table)}"
 
+    @staticmethod
+    def folder(schema: str, table: str) -> str:
+        return f"{_db_part(schema)}/{_db_part(table)}"
+
     def location(self, schema: str, table: str) -> str:
-        return f"{self.root}/{_db_part(schema)}/{_db_part(table)}"
+        return f"{self.root}/{self.folder(schema, table)}"
 
     def exists(self, schema: str, table: str) -> bool:
         return self.spark.catalog.tableExists(self.qualified(schema, table))

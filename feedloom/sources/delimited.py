@@ -30,11 +30,12 @@ def read_delimited(
     timestamp_format: str = "yyyy-MM-dd HH:mm:ss",
     mode: str = "PERMISSIVE",
     enforce_header: bool = True,
+    infer_types: bool = True,
 ) -> DataFrame:
     """Read delimited text into a DataFrame.
 
     ``schema=None`` infers types with one distributed pass over the input; giving a
-    schema skips that pass. ``empty_as_null`` also turns quoted empty strings into NULL.
+    schema or turning ``infer_types`` off (all columns are text) skips that pass. ``empty_as_null`` also turns quoted empty strings into NULL.
     ``quote=""`` turns quoting off entirely.
     """
     reader = (
@@ -47,7 +48,7 @@ def read_delimited(
         .option("mode", mode)
         .option("enforceSchema", not enforce_header)
     )
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", infer_types)
     df = reader.csv(path)
     if empty_as_null:
         df = df.select(*[
@@ -57,6 +58,13 @@ def read_delimited(
     return df
 
 
+def header_line(spark: SparkSession, path: str | list[str], **read_options) -> list[str]:
+    """The header names as they stand in the first file, blank and repeated ones included."""
+    options = {**read_options, "header": False, "null_value": "", "enforce_header": False}
+    first = read_delimited(spark, path, **{**options, "infer_types": False}).first()
+    return [name or "" for name in first or ()]
+
+
 def schema_report(df: DataFrame) -> DataFrame:
     """position, name, data_type, nullable of a DataFrame's schema, as a DataFrame."""
     spark = df.sparkSession

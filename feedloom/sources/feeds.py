@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions import dates
-from feedloom.functions.fields import column_names, header_names, split_fields
+from feedloom.functions.fields import column_names, header_names, split_fields, unique_names
 from feedloom.functions.text import is_blank_line, is_valid_utf8, line_text
 from feedloom.session import BROADCAST_LIMIT_BYTES, broadcast_if_small, written
 from feedloom.sources.tables import read_table
@@ -33,6 +33,7 @@ class FeedSource:
     files: DataFrame
     raw_lines: DataFrame
     broadcast_limit: int = BROADCAST_LIMIT_BYTES
+    base_dir: str | None = None
     _catalog: DataFrame | None = field(default=None, repr=False)
     _catalog_small: bool | None = field(default=None, repr=False)
     _row_counts: DataFrame | None = field(default=None, repr=False)
@@ -44,8 +45,16 @@ class FeedSource:
             files=read_table(spark, base_dir, "feed_files"),
             raw_lines=read_table(spark, base_dir, "feed_lines"),
             broadcast_limit=broadcast_limit,
+            base_dir=base_dir,
         )
 
+    def refreshed(self) -> "FeedSource":
+        """The source with all files delivered until now. One that was not read from a folder
+        has no way to look for more and stays as it is."""
+        if self.base_dir is None:
+            return self
+        return FeedSource.from_dir(self.feeds.sparkSession, self.base_dir, self.broadcast_limit)
+
     # ---- lines -------------------------------------------------------------------
     def lines(self) -> DataFrame:
         """file_id, line_no, text (decoded, trailing CR dropped), valid_utf8."""
@@ -57,11 +66,11 @@ class FeedSource:
         )
 
     def headers(self) -> DataFrame:
-        """file_id, header (text of line 1), names (header fields)."""
+        """file_id, header (text of line 1), names (header fields, repeated ones numbered)."""
         return (
             self.raw_lines.where(F.col("line_no") == 1)
             .select("file_id", line_text(F.col("line")).alias("header"))
-            .select("file_id", "header", header_names(F.col("header")).alias("names"))
+            .select("file_id", "header", unique_names(header_names(F.col("header"))).alias("names"))
         )
 
     # ---- one row per file ---------------------------------------------------------
@@ -97,10 +106,12 @@ class FeedSource:
             self._catalog_small = broadcast_if_small(full, self.broadcast_limit) is not full
         return F.broadcast(catalog) if self._catalog_small else catalog
 
-    def columns(self, catalog: DataFrame, reserved: set[str]) -> list[tuple[str, str]]:
-        """(column, header name) of a table that takes every field of the catalog's files."""
+    def columns(self, catalog: DataFrame, reserved: set[str], first: tuple[str, ...] = (),
+                known: dict[str, str] | None = None) -> list[tuple[str, str]]:
+        """(column, header name) of a table that takes every field of the catalog's files; the
+        other arguments are those of ``column_names``."""
         names = catalog.select(F.posexplode("names").alias("pos0", "name")).groupBy("name").agg(F.min("pos0").alias("pos0"))
-        return column_names([(r["name"], r["pos0"]) for r in names.collect()], reserved)
+        return column_names([(r["name"], r["pos0"]) for r in names.collect()], reserved, first, known)
 
     def row_counts(self) -> DataFrame:
         """file_id, n_rows: data rows per file (line 2 on, blank lines skipped), counted on

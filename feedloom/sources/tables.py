@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -10,6 +11,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
-    """Read a catalog table by its qualified name."""
-    return spark.table(name)
+def read_if_any(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read the Parquet files below ``path``, or no rows where nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

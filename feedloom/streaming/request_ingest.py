@@ -17,6 +17,7 @@ from feedloom.streaming.changelog import run_available
 
 def ingest_stream(spark: SparkSession, replay: Replay, requests: DataFrame, checkpoint: str) -> None:
     def apply(batch: DataFrame, batch_id: int) -> None:
+        replay.src = replay.src.refreshed()  # with the files delivered since the last batch
         replay.apply(batch, source_batch=batch_id)
 
     run_available(requests.writeStream.foreachBatch(apply), checkpoint)
