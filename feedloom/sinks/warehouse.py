@@ -8,21 +8,27 @@ Appending follows a safe sequence: ``CREATE TABLE IF NOT EXISTS ... LOCATION``,
 ``insertInto`` with columns selected in the table's order. (``saveAsTable`` in append
 mode on a table the catalog does not know would replace the files at its location.)
 Each table records its grain in ``TBLPROPERTIES`` and refuses loads of the other grain.
+
+A table's files can be replaced as a whole: a log below ``root`` names the folder that holds
+its current version, and ``switch`` moves readers to a new one.
 """
 
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions.dates import DAY, MONTH
+from feedloom.session import new_label
+from feedloom.sources.tables import read_if_any
 
 GRAIN_PROPERTY = "feedloom.grain"
 CLUSTER_PROPERTY = "feedloom.cluster_by"
+VERSION_PROPERTY = "feedloom.version"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -44,6 +50,9 @@ class Warehouse:
     root: str
     label: str
     catalog_name: str = "spark_catalog"
+    _versions: dict[str, tuple[int, str]] = field(default_factory=dict, repr=False)
+    #: folders whose first file was written through this object; no others are ever deleted
+    _made: set[str] = field(default_factory=set, repr=False)
 
     def database(self, schema: str) -> str:
         return f"{self.label}_{_db_part(schema)}".lower()
@@ -56,10 +65,52 @@ class Warehouse:
         return f"{_db_part(schema)}/{_db_part(table)}"
 
     def location(self, schema: str, table: str) -> str:
-        return f"{self.root}/{self.folder(schema, table)}"
+        """The folder of a table's current version."""
+        return f"{self.root}/{self._version(schema, table)[1]}"
 
     def exists(self, schema: str, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.qualified(schema, table))
+        """Whether the catalog knows the table in its current version."""
+        return (self.spark.catalog.tableExists(self.qualified(schema, table))
+                and int(self._properties(schema, table).get(VERSION_PROPERTY, 0)) == self._version(schema, table)[0])
+
+    def _properties(self, schema: str, table: str) -> dict[str, str]:
+        return {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(schema, table)}").collect()}
+
+    # ---- versions -----------------------------------------------------------------------
+    def _version_log(self, schema: str, table: str) -> str:
+        return f"{self.root}/_versions/{self.folder(schema, table)}"
+
+    def _version(self, schema: str, table: str) -> tuple[int, str]:
+        """The number of the table's current version, 0 until it is first switched, and its folder."""
+        key = self.folder(schema, table)
+        if key not in self._versions:
+            log = read_if_any(self.spark, self._version_log(schema, table), "version int, folder string")
+            last = log.agg(F.max(F.struct("version", "folder"))).first()[0]
+            self._versions[key] = tuple(last) if last else (0, key)
+        return self._versions[key]
+
+    def replace(self, df: DataFrame, schema: str, table: str, grain: str, partition_col: str = "partition",
+                cluster_by: tuple[str, ...] = ()) -> None:
+        """Write ``df`` as it is dealt out and sorted to a new version of the table, then switch to it."""
+        folder = f"{self.folder(schema, table)}.{new_label('v')}"
+        df.write.partitionBy(partition_col).parquet(f"{self.root}/{folder}")
+        self._made.add(f"{self.root}/{folder}")
+        self.switch(schema, table, folder, grain, partition_col, cluster_by)
+
+    def switch(self, schema: str, table: str, folder: str, grain: str, partition_col: str = "partition",
+               cluster_by: tuple[str, ...] = ()) -> None:
+        """Make a completely written folder the table's current version. The log's new file does it
+        at once: before it readers see the old version, after it the new one. The old version's
+        files are then deleted if this object made them; readers still at work on them fail."""
+        old, version = self.location(schema, table), self._version(schema, table)[0] + 1
+        entry = self.spark.range(1).select(F.lit(version).alias("version"), F.lit(folder).alias("folder"))
+        entry.coalesce(1).write.mode("append").parquet(self._version_log(schema, table))
+        self._versions[self.folder(schema, table)] = version, folder
+        self.reopen(schema, table, grain, partition_col, cluster_by)
+        if old in self._made:
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(old)
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            self._made.remove(old)
 
     # ---- creation and properties ------------------------------------------------------
     def create(self, schema: str, table: str, columns: list[tuple[str, str]], grain: str,
@@ -68,9 +119,12 @@ class Warehouse:
         if grain not in (DAY, MONTH):
             raise ValueError(f"unknown grain {grain!r}")
         db = self.database(schema)
+        if self.spark.catalog.tableExists(self.qualified(schema, table)) and not self.exists(schema, table):
+            self.spark.sql(f"DROP TABLE {self.qualified(schema, table)}")  # the entry of an old version; files stay
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_ident(db)} LOCATION '{self.root}/_db/{db}'")
         cols = ", ".join(f"{_ident(n)} {t}" for n, t in columns)
-        props = f"'{GRAIN_PROPERTY}' = '{grain}', '{CLUSTER_PROPERTY}' = '{','.join(cluster_by)}'"
+        props = (f"'{GRAIN_PROPERTY}' = '{grain}', '{CLUSTER_PROPERTY}' = '{','.join(cluster_by)}', "
+                 f"'{VERSION_PROPERTY}' = '{self._version(schema, table)[0]}'")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(schema, table)} "
             f"({cols}, {_ident(partition_col)} DATE) USING parquet "
@@ -96,9 +150,7 @@ class Warehouse:
     def grain(self, schema: str, table: str) -> str | None:
         if not self.exists(schema, table):
             return None
-        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(schema, table)}").collect()
-        props = {r["key"]: r["value"] for r in rows}
-        return props.get(GRAIN_PROPERTY)
+        return self._properties(schema, table).get(GRAIN_PROPERTY)
 
     def columns(self, schema: str, table: str) -> list[str]:
         return self.spark.table(self.qualified(schema, table)).columns
@@ -124,8 +176,8 @@ class Warehouse:
         existing = self.grain(schema, table)
         if existing is not None and existing != grain:
             raise GrainConflict(f"{schema}.{table} is {existing}-partitioned, load is {grain}")
-        if existing is None:
-            self.reopen(schema, table, grain, partition_col, cluster_by)
+        if existing is None and not self.reopen(schema, table, grain, partition_col, cluster_by):
+            self._made.add(self.location(schema, table))
         self.create(schema, table, columns, grain, partition_col, cluster_by)
         self.add_columns(schema, table, columns)
         target = self.columns(schema, table)
