@@ -20,13 +20,16 @@ from feedloom.llm.storage import saved
 from feedloom.sources.tables import read_table
 
 LEAST_COSINE = 0.98
-TREES = 4
+TREES = 8
 #: nodes with more vectors are split
 LEAF_ROWS = 512
 #: vectors of a leaf that cannot be split are compared in blocks of this size
 BLOCK_ROWS = 1024
-#: half the spill zone, in standard deviations of a linked pair's projected distance
-SPILL = 1.5
+#: standard deviation of the projected distance of a pair that is just linked
+PAIR_SPREAD = math.sqrt(2 * (1 - LEAST_COSINE))
+#: a node whose middle half is narrower than this many of these deviations to both sides is a
+#: group of near copies and is not cut on that line
+LEAST_SPREAD = 1.5
 
 
 def _unit(column: pa.Array) -> np.ndarray:
@@ -36,7 +39,7 @@ def _unit(column: pa.Array) -> np.ndarray:
 
 def _projections(levels: int):
     """A task's function that adds, per tree and level, the projection on a random line, in
-    units of the spill zone's half width."""
+    units of a linked pair's spread."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -45,8 +48,7 @@ def _projections(levels: int):
             for n in np.unique(size):
                 at = np.flatnonzero(size == n)
                 lines = np.random.default_rng(int(n)).standard_normal((int(n), TREES * levels))
-                width = SPILL * math.sqrt(2 * (1 - LEAST_COSINE))
-                out[at] = _unit(batch.column("vector").take(pa.array(at))) @ lines / width
+                out[at] = _unit(batch.column("vector").take(pa.array(at))) @ lines / PAIR_SPREAD
             offsets = np.arange(0, out.size + 1, TREES * levels, dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("node"), pa.ListArray.from_arrays(offsets, out.ravel())],
@@ -55,9 +57,19 @@ def _projections(levels: int):
     return run
 
 
+def _spill(cuts: int) -> float:
+    """Half the spill zone of every cut where vectors pass ``cuts`` of them.
+
+    The zone around the median of a projection, about normal with deviation 1, holds 0.8 times
+    this half width of the rows. Narrowing it as trees get deeper lets a vector end in two leaves
+    of a tree on average, at any size of the table."""
+    return min(LEAST_SPREAD, math.log(2) / (0.8 * max(1, cuts)) / PAIR_SPREAD)
+
+
 def _forest(vectors: DataFrame) -> DataFrame:
     """The leaves (``id``, ``leaf``) of every vector in all trees."""
-    levels = max(0, math.ceil(math.log2(max(1, vectors.count()) / LEAF_ROWS))) + 6
+    cuts = max(0, math.ceil(math.log2(max(1, vectors.count()) / LEAF_ROWS)))
+    levels, spill = cuts + 6, _spill(cuts)
     placed = (vectors.select("id", "vector", "size", F.xxhash64("label", "size").alias("node"))
               .mapInArrow(_projections(levels), "id long, node long, places array<float>"))
     trees = F.explode(F.array(*[
@@ -67,14 +79,14 @@ def _forest(vectors: DataFrame) -> DataFrame:
     for level in range(levels):
         place = F.col("places")[level]
         nodes = rows.groupBy("node").agg(F.count("*").alias("n"), F.percentile_approx(place, [0.25, 0.5, 0.75]).alias("q"))
-        # a cut that would send most vectors to both sides is left to the next level
-        cut = F.when((F.col("q")[0] < F.col("q")[1] - 1) & (F.col("q")[2] > F.col("q")[1] + 1), F.col("q")[1])
+        # a cut through a group of near copies is left to the next level
+        cut = F.when((F.col("q")[0] < F.col("q")[1] - LEAST_SPREAD) & (F.col("q")[2] > F.col("q")[1] + LEAST_SPREAD), F.col("q")[1])
         rows = rows.join(nodes.select("node", "n", cut.alias("cut")), "node")
         done = rows.where(F.col("n") <= LEAF_ROWS).select("id", F.col("node").alias("leaf"))
         leaves = done if leaves is None else leaves.union(done)
         sides = (F.when(F.col("cut").isNull(), F.array("node"))
-                 .when(place < F.col("cut") - 1, F.array(F.xxhash64("node", F.lit(0))))
-                 .when(place > F.col("cut") + 1, F.array(F.xxhash64("node", F.lit(1))))
+                 .when(place < F.col("cut") - spill, F.array(F.xxhash64("node", F.lit(0))))
+                 .when(place > F.col("cut") + spill, F.array(F.xxhash64("node", F.lit(1))))
                  .otherwise(F.array(F.xxhash64("node", F.lit(0)), F.xxhash64("node", F.lit(1)))))
         rows = saved(rows.where(F.col("n") > LEAF_ROWS).select("id", F.explode(sides).alias("node"), "places"), "near_vectors")
         if rows.isEmpty():
@@ -132,7 +144,9 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     ``kept`` (true where that is the own id). Vectors that are null, empty, zero or hold a
     null or non-finite component, and rows without label, link with nothing; vectors of
     different length are never linked. Every link that is reported has been computed in
-    double precision; a linked pair is missed only if all trees separate it.
+    double precision; a linked pair is missed only if all trees separate it. For a pair at the
+    limit of 0.98 that is expected once in thousands at a million vectors, and for 3 in 100
+    at ten billion; closer pairs are missed less.
     """
     infinite = float("inf")
     source = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"), F.col(label_col).alias("label"))

@@ -91,3 +91,21 @@ def test_scores_without_labels_or_texts(spark):
         statistics = quality.text_statistics(table)
         rows = statistics.select(quality.rule_score(*quality.fit_rules(statistics, labels)).alias("score")).collect()
         assert [r["score"] for r in rows] == [0.5] * len(rows)
+
+
+@pytest.mark.parametrize("n", [1000, 6000])
+def test_forest_grows_in_proportion_and_finds_planted_pairs(spark, monkeypatch, n):
+    monkeypatch.setattr(near_vectors, "LEAF_ROWS", 60)
+    rng = np.random.default_rng(n)
+    base = rng.standard_normal((n, 32))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    aside = rng.standard_normal((n // 10, 32))
+    aside -= (aside * base[:n // 10]).sum(axis=1, keepdims=True) * base[:n // 10]
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    near = 0.9805 * base[:n // 10] + np.sqrt(1 - 0.9805**2) * aside
+    rows = [(k, v.tolist(), 0, None) for k, v in enumerate(np.concatenate([base, near]).astype(np.float32))]
+    table = spark.createDataFrame(rows, VECTORS)
+    leaves = near_vectors._forest(table.select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"), "label", F.lit(32).alias("size")))
+    assert leaves.distinct().count() <= 3 * near_vectors.TREES * len(rows)
+    found = {r["vec_id"]: r["component_id"] for r in near_vectors.near_vectors(table).collect()}
+    assert sum(found[n + k] == found[k] for k in range(n // 10)) >= 0.9 * (n // 10)
