@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from feedloom.llm import words
-from feedloom.llm.components import components
+from feedloom.operators.components import components
 from feedloom.llm.storage import saved
 from feedloom.session import broadcast_if_small
 from feedloom.sources.tables import read_table

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.llm.components import components
+from feedloom.operators.components import components
 from feedloom.llm.storage import saved
 from feedloom.sources.tables import read_table
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedloom.llm import near_vectors, quality, toxicity, web_archive
-from feedloom.llm.components import components
+from feedloom.operators.components import components
 from feedloom.llm.folds import held_out
 
 VECTORS = "vec_id long, embedding array<float>, label int, n_links string"
