@@ -144,12 +144,12 @@ def _write_side_table(spark: SparkSession, df: DataFrame, purpose: str) -> DataF
 
 
 def malformed_rows_of(src: FeedSource) -> DataFrame:
-    rows = src.rows()
+    rows = src.rows(keep_line=True)
     return rows.where(F.col("n_fields") != F.size("names")).select(
         "file_id", "line_no",
         F.col("n_fields").cast("int").alias("n_fields"),
         F.size("names").cast("int").alias("n_expected"),
-        "text",
+        "text", "line",
     )
 
 
@@ -157,10 +157,7 @@ def malformed_row_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows whose field count differs from the header's, written with their raw line to
     a quarantine table; the loader itself pads or truncates them silently."""
     src = FeedSource.from_dir(spark, base_dir)
-    bad = malformed_rows_of(src).join(
-        src.raw_lines.select("file_id", "line_no", "line"), ["file_id", "line_no"]
-    )
-    table = _write_side_table(spark, bad, "malformed_rows")
+    table = _write_side_table(spark, malformed_rows_of(src), "malformed_rows")
     return table.select("file_id", "line_no", "n_fields", "n_expected")
 
 
@@ -185,8 +182,8 @@ def feed_column_null_census(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---- load dates ------------------------------------------------------------------------
-def _rows_with_load_date(src: FeedSource) -> DataFrame:
-    rows = src.rows()
+def _rows_with_load_date(src: FeedSource, keep_line: bool = False) -> DataFrame:
+    rows = src.rows(keep_line=keep_line)
     return rows.where(has_name(F.col("names"), LOAD_DATE)).withColumn(
         LOAD_DATE, field_by_name(F.col("fields"), F.col("names"), LOAD_DATE)
     )
@@ -196,11 +193,10 @@ def load_date_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows whose load date is no valid key for their feed's grain, set aside with their
     raw line in a quarantine table."""
     src = FeedSource.from_dir(spark, base_dir)
-    rows = _rows_with_load_date(src)
+    rows = _rows_with_load_date(src, keep_line=True)
     bad = rows.where(~dates.valid_key(F.col(LOAD_DATE), F.col("frequency"))).select(
-        "file_id", "line_no", LOAD_DATE, "text"
+        "file_id", "line_no", LOAD_DATE, "text", "line"
     )
-    bad = bad.join(src.raw_lines.select("file_id", "line_no", "line"), ["file_id", "line_no"])
     table = _write_side_table(spark, bad, "load_date_quarantine")
     return table.select("file_id", "line_no", LOAD_DATE)
 

@@ -137,12 +137,13 @@ class FeedSource:
 
     # ---- one row per data line ----------------------------------------------------
     def rows(self, catalog: DataFrame | None = None, keep_text: bool = True,
-             file_ids: list[int] | None = None) -> DataFrame:
+             file_ids: list[int] | None = None, keep_line: bool = False) -> DataFrame:
         """Data rows of every file: line 2 on, blank lines skipped, fields split.
 
         Columns: the catalog's columns, line_no, text, fields (array of values after
         quoting and null rules) and n_fields. ``file_ids``, when the caller knows the
-        catalog's few files, lets the scan skip the stored blocks of all others.
+        catalog's few files, lets the scan skip the stored blocks of all others. With
+        ``keep_line`` the raw bytes stay as ``line``, for rows that are to be set aside.
         """
         cat = self.broadcastable(catalog if catalog is not None else self.catalog())
         # text and fields are computed on the line side, below the join: filters that
@@ -154,7 +155,7 @@ class FeedSource:
         data = (
             stored.where((F.col("line_no") > 1) & ~is_blank_line(F.col("line")))
             .join(cat.select("file_id"), "file_id", "left_semi")
-            .select("file_id", "line_no", line_text(F.col("line")).alias("text"))
+            .select("file_id", "line_no", line_text(F.col("line")).alias("text"), *(["line"] if keep_line else []))
             .withColumn("fields", split_fields(F.col("text")))
         )
         if not keep_text:
