@@ -80,7 +80,8 @@ def tag_graph_components(spark: SparkSession, base_dir: str) -> DataFrame:
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-4,
              check_every: int = 5) -> DataFrame:
     """PageRank on an undirected graph given as distinct ``src``/``dst`` pairs (each
-    pair once; both directions are used). Returns ``vertex``, ``rank``, summing to 1.
+    pair once; both directions are used). Returns ``vertex``, ``rank``, summing to 1; a graph
+    without edges has no ranks.
 
     Power iteration: every round joins ranks to edges, sends ``rank / degree`` along
     each edge and sums per vertex (combined map-side). Ranks start proportional to
@@ -95,6 +96,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-4,
     degree = both.groupBy("u").agg(F.count("*").alias("deg")).checkpoint()
     totals = degree.agg(F.count("*").alias("n"), F.sum("deg").alias("d")).first()
     n, total_degree = totals["n"], totals["d"]
+    if not n:
+        return degree.select(F.col("u").alias("vertex"), F.lit(0.0).alias("rank"))
     base = (1.0 - damping) / n
     # one (vertex key, double) row per vertex: with N known, the per-round shares are
     # broadcast when N rows of at most VERTEX_BYTES fit the limit, so the edge table is

@@ -4,7 +4,7 @@ import datetime as dt
 
 from feedloom.functions.fields import column_names
 from feedloom.operators.feed_quality import feed_column_null_census, file_delivery_calendar
-from feedloom.operators.graph import bipartite_components
+from feedloom.operators.graph import bipartite_components, pagerank
 from feedloom.plans.ingest import ingest
 from feedloom.session import new_label
 from feedloom.sinks.warehouse import Warehouse
@@ -33,6 +33,10 @@ def test_long_chain_is_one_component(spark):
     assert {r["label"] for r in found.collect()} == {0}
 
 
+def test_no_edges_have_no_ranks(spark):
+    assert pagerank(spark.createDataFrame([], "src string, dst string")).count() == 0
+
+
 def test_census_lists_columns_of_files_without_rows(spark, scratch):
     when = dt.datetime(2024, 1, 2)
     _tables(spark, scratch, [(1, 1, "in/customers_20240101.csv", "A", when), (2, 1, "in/customers_20240102.csv", "A", when)],
