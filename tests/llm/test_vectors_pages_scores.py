@@ -1,8 +1,12 @@
 """Embeddings, web archives and learned scores."""
 
 import base64
+import collections
+import datetime as dt
+import gzip
 import hashlib
 import os
+import pathlib
 import random
 
 import numpy as np
@@ -49,15 +53,49 @@ def test_components_of_a_chain_a_star_and_a_loop(spark):
 def test_archives_return_every_page(spark, scratch):
     html = ["<p>é</p>", "<p>é</p>", None, "", "a\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\nb", "<p>é</p>", "long " * 50_000]
     urls = ["http://b.example.com/x", "http://a.example.com/", None, "not a url", "http://a.example.com/\r\nz", "http://B.example.com/x", "http://a.example.org/"]
-    pages = spark.createDataFrame([(k, u, h, "x") for k, (u, h) in enumerate(zip(urls, html, strict=True))], "page_id long, url string, html string, digest string")
+    rows = [(k, u, h, "x") for k, (u, h) in enumerate(zip(urls, html, strict=True))] + [(None, urls[0], html[0], None)] * 2
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, digest string")
     web_archive.write_archives(pages, f"{scratch}/archives")
     rows = web_archive.capture_index(web_archive.read_archives(spark, f"{scratch}/archives")).orderBy("range", "place").collect()
-    assert [(r["url_key"], r["id"]) for r in rows] == sorted((r["url_key"], r["id"]) for r in rows)
+    assert [(r["url_key"], -1 if r["id"] is None else r["id"]) for r in rows] == sorted((r["url_key"], -1 if r["id"] is None else r["id"]) for r in rows)
+    assert len(rows) == len(html) + 2 and [r["record_type"] for r in rows if r["id"] is None] == ["response"] * 2
     by_id = {r["id"]: r for r in rows}
     for k, h in enumerate(html):
         data = (h or "").encode()
         assert (by_id[k]["payload_bytes"], by_id[k]["payload_digest"]) == (len(data), base64.b32encode(hashlib.sha1(data).digest()).decode())
-    assert {k: by_id[k]["refers_to"] for k in by_id} == {0: 5, 1: 5, 2: 3, 3: None, 4: None, 5: None, 6: None}
+        assert by_id[k]["intact"] is (None if by_id[k]["refers_to"] else True)
+        head, payload = web_archive.read_record(spark, by_id[k]["file"], by_id[k]["offset"], by_id[k]["length"])
+        assert head["WARC-Record-ID"] == f"<urn:page:{k}>" and payload == (b"" if by_id[k]["refers_to"] else data)
+    assert {k: by_id[k]["refers_to"] for k in by_id if k is not None} == {0: 5, 1: 5, 2: 3, 3: None, 4: None, 5: None, 6: None}
+
+
+def test_archives_are_plain_gzip_and_damage_is_seen(spark, scratch):
+    pages = spark.createDataFrame([(1, "http://a.example.com/", "text", dt.datetime(2024, 5, 1, 12, tzinfo=dt.UTC))], "page_id long, url string, html string, seen timestamp")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        web_archive.write_archives(pages.coalesce(1), f"{scratch}/archives", time_col="seen")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    record = b"".join(gzip.decompress(f.read_bytes()) for f in pathlib.Path(scratch, "archives").glob("part-*"))
+    assert b"WARC-Date: 2024-05-01T12:00:00Z\r\n" in record and record.endswith(b"text\r\n\r\n")
+    # a payload that was changed on purpose
+    pathlib.Path(scratch, "damaged").mkdir()
+    pathlib.Path(scratch, "damaged", "part-0").write_bytes(gzip.compress(record[:-4].replace(b"text", b"test")))
+    assert [r["intact"] for f in ("archives", "damaged") for r in web_archive.read_archives(spark, f"{scratch}/{f}").collect()] == [True, False]
+
+
+def test_index_orders_captures_across_ranges(spark, monkeypatch):
+    monkeypatch.setattr(web_archive, "RANGE_CAPTURES", 100)
+    # a third of all captures are of one page
+    captures = spark.range(3000, numPartitions=5).selectExpr(
+        "id", "concat('http://', if(id % 3 = 0, 'hot', cast(hash(id) as string)), '.example.com/') as url", "cast(id % 7 as string) as captured_at", "1L as payload_bytes",
+        "'x' as payload_digest", "'response' as record_type", "cast(null as long) as refers_to", "true as intact", "'f' as file", "id as offset", "1L as length")
+    rows = web_archive.capture_index(captures).orderBy("range", "place").collect()
+    keys = [(r["url_key"], r["captured_at"], r["id"]) for r in rows]
+    assert keys == sorted(keys) and len(keys) == 3000
+    sizes = collections.Counter(r["range"] for r in rows)
+    assert len(sizes) >= 20 and max(sizes.values()) <= 400
 
 
 def test_loser_tree_merges_any_number_of_runs():
