@@ -1,9 +1,8 @@
-"""Graph jobs over bipartite link tables: connected components and PageRank.
+"""Graph jobs over link tables: connected components and PageRank.
 
-Both iterate joins and aggregations over an edge DataFrame. Lineage is cut with
-``checkpoint()`` into the cluster's shared checkpoint folder (every round for component
-labels, every few rounds for ranks), so a lost executor recomputes at most a few rounds
-and the plan does not grow with the rounds.
+Both iterate joins and aggregations over an edge DataFrame. Lineage is cut in the cluster's
+shared folder (every round for components, every few rounds for ranks), so a lost executor
+recomputes at most a few rounds and the plan does not grow with the rounds.
 """
 
 from __future__ import annotations
@@ -14,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions.tags import split_tags
-from feedloom.session import BROADCAST_LIMIT_BYTES, use_shared_checkpoints
+from feedloom.session import BROADCAST_LIMIT_BYTES, broadcast_if_small, use_shared_checkpoints, written
+from feedloom.operators.components import components
 from feedloom.operators.events import events
 from feedloom.operators.tags import questions
 
+
 def vertex_bytes(df: DataFrame, key: str) -> int:
     """Upper bound of one (key, value) row's size: the longest key plus 32 bytes."""
     t = df.schema[key].dataType.simpleString()
@@ -27,54 +28,39 @@ def vertex_bytes(df: DataFrame, key: str) -> int:
     return 48
 
 
+def _labels(vertices: DataFrame, links: DataFrame) -> DataFrame:
+    """``left`` and ``label``, the smallest vertex linked with it, for every row of ``vertices``."""
+    found = components(links).select(F.col("vertex").alias("left"), "component")
+    return vertices.select("left").distinct().join(found, "left", "left").select("left", F.coalesce("component", "left").alias("label"))
+
+
 def bipartite_components(edges: DataFrame, left_vertices: DataFrame) -> DataFrame:
     """Connected components of a bipartite graph, labelled by the smallest left vertex.
 
-    ``edges`` has columns ``left`` and ``right`` (distinct pairs); ``left_vertices``
-    has ``left`` for every left vertex, linked or not. Each round sends every right
-    vertex the smallest label of its left neighbours and every left vertex the smallest
-    label of its right neighbours; both are aggregations Spark combines map-side, so a
-    vertex with very many edges is reduced in parallel. It stops when no label changes.
-    Returns ``left``, ``label``.
+    ``edges`` has columns ``left`` and ``right``; ``left_vertices``
+    has ``left`` for every left vertex, linked or not. Each right vertex is replaced by links from its
+    neighbours to the smallest of them, which connects the same vertices. Returns ``left``, ``label``.
     """
-    labels = left_vertices.select("left", F.col("left").alias("label")).distinct().checkpoint()
-    n_left = labels.count()
-    small = n_left * 2 * vertex_bytes(labels, "left") <= BROADCAST_LIMIT_BYTES
-    changed = 1
-    while changed:
-        right = edges.join(F.broadcast(labels) if small else labels, "left").groupBy("right").agg(F.min("label").alias("rlabel"))
-        pulled = edges.join(right, "right").groupBy("left").agg(F.min("rlabel").alias("nlabel"))
-        new = labels.join(pulled, "left", "left").select(
-            "left", F.least("label", F.coalesce("nlabel", "label")).alias("label"))
-        # labels are one row per vertex: checkpointing them every round keeps each
-        # round's work to one round, and a lost executor costs at most one round
-        new = new.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "left").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-    return labels
+    least = written(edges.groupBy("right").agg(F.min("left").alias("least")), "components")
+    return _labels(left_vertices, edges.join(broadcast_if_small(least), "right").select("left", "least"))
 
 
 def repo_actor_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Actors grouped into communities linked through the repositories they act on;
     each component is labelled by its smallest actor id."""
-    use_shared_checkpoints(spark)
     ev = events(spark, base_dir).select(F.col("actor.id").alias("left"), F.col("repository.url").alias("right"))
-    actors = ev.where(F.col("left").isNotNull()).select("left").distinct().checkpoint()
-    edges = ev.where(F.col("left").isNotNull() & F.col("right").isNotNull()).distinct().checkpoint()
-    comp = bipartite_components(edges, actors)
-    return comp.select(F.col("left").alias("actor_id"), F.col("label").alias("component_id"))
+    links = written(ev.where(F.col("left").isNotNull()).distinct(), "components")
+    return bipartite_components(links.where(F.col("right").isNotNull()), links).select(
+        F.col("left").alias("actor_id"), F.col("label").alias("component_id"))
 
 
 def tag_graph_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tags grouped into components linked by shared questions; each component is
-    labelled by its smallest tag by code point."""
-    use_shared_checkpoints(spark)
-    q = questions(spark, base_dir).select("question_id", F.explode(split_tags(F.col("tags"))).alias("tag"))
-    items = q.where(F.col("tag") != F.lit(""))
-    edges = items.select(F.col("tag").alias("left"), F.col("question_id").alias("right")).distinct().checkpoint()
-    tags = edges.select("left").distinct()
-    comp = bipartite_components(edges, tags)
-    return comp.select(F.col("left").alias("tag"), F.col("label").alias("component"))
+    labelled by its smallest tag by code point. Links are made within each question's row."""
+    tags = F.filter(split_tags(F.col("tags")), lambda t: t != F.lit(""))
+    links = questions(spark, base_dir).select(tags.alias("tags")).select(F.explode("tags").alias("left"), F.array_min("tags").alias("least"))
+    links = written(links.distinct(), "components")
+    return _labels(links, links).select(F.col("left").alias("tag"), F.col("label").alias("component"))
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-4,

@@ -37,7 +37,10 @@ def _split(q: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _fit_score(spark: SparkSession, q: DataFrame, stages: list, purpose: str) -> DataFrame:
+    """The fitted stages' probability ``p`` for newer questions; one half where there are no older ones to learn from."""
     train, test = _split(q)
+    if train.isEmpty():
+        return test.select("question_id", F.lit(0.5).alias("p"))
     model = Pipeline(stages=stages).fit(train)
     path = new_work_dir(spark, purpose)
     model.save(path)

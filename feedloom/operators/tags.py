@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.tags import split_tags
+from feedloom.session import written
 from feedloom.sources.tables import read_table
 
 
@@ -79,6 +80,11 @@ def distinct_tag_sets(q: DataFrame) -> DataFrame:
     )
 
 
+def question_tags(q: DataFrame, *extra: str) -> DataFrame:
+    """``extra`` columns and tag, one row per question and different tag, empty ones included."""
+    return q.select(*extra, F.explode(F.array_distinct(split_tags(F.col("tags")))).alias("tag"))
+
+
 def tag_cooccurrence_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every pair of distinct tags, how many questions carry both.
 
@@ -96,7 +102,7 @@ def tag_cooccurrence_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 def tag_first_seen(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per tag: the earliest question using it (ties to the smaller id), its creation
     date, and how many distinct questions carry the tag."""
-    items = tag_items(questions(spark, base_dir), "creation_date").select("tag", "question_id", "creation_date").distinct()
+    items = question_tags(questions(spark, base_dir), "question_id", "creation_date")
     return items.groupBy("tag").agg(
         F.min(F.struct("creation_date", "question_id")).alias("first"),
         F.count("*").alias("n_questions"),
@@ -130,7 +136,7 @@ def approx_top_tags(spark: SparkSession, base_dir: str, share: float = 0.01) ->
     one row per tag it saw, and the total is a second tiny aggregate; the reported
     count is therefore exact, well inside the 1% the estimate may err by.
     """
-    counts = count_tags(tag_items(questions(spark, base_dir)))
+    counts = written(count_tags(tag_items(questions(spark, base_dir))), "tag_counts")
     total = counts.agg(F.sum("c").alias("n")).first()["n"] or 0
     return counts.where(F.col("c") >= F.lit(share * total)).select("tag", F.col("c").cast("double").alias("c_est"))
 
@@ -139,8 +145,7 @@ def approx_score_quantiles_by_tag(spark: SparkSession, base_dir: str) -> DataFra
     """Approximate median and 90th percentile of question score per tag (Greenwald-
     Khanna summaries with rank error 1/10000 of the group), plus the exact count."""
     q = questions(spark, base_dir).where(F.col("score").isNotNull())
-    items = tag_items(q, "score").select("tag", "question_id", "score").distinct()
-    return items.groupBy("tag").agg(
+    return question_tags(q, "score").groupBy("tag").agg(
         F.count("*").alias("n_questions"),
         F.percentile_approx("score", [0.5, 0.9], 10000).alias("q"),
     ).select("tag", "n_questions", F.col("q")[0].cast("int").alias("p50"), F.col("q")[1].cast("int").alias("p90"))

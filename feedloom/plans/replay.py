@@ -486,50 +486,46 @@ def partition_overwrite_reload(spark: SparkSession, base_dir: str) -> DataFrame:
     return replay.partition_counts()
 
 
-def target_schema_drift(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Before each accepted append, the file's inferred type of every column against
-    the target's type so far (the widest type of its earlier accepted loads).
-
-    change: ``same``, ``new_column``, ``missing_column``, ``widened`` (the target must
-    widen to hold the file) or ``first_load``; loses_data is true where appending into
-    the target's current types would lose values.
+def schema_changes(requests: DataFrame, columns: DataFrame) -> DataFrame:
+    """What each load changes against the columns its target has from earlier loads.
+
+    ``requests`` has request_id, requested_at and the target; ``columns`` the type ``bits`` and
+    ``digits`` of every column ``name`` that a request's file has. change: ``first_load``,
+    ``same``, ``new_column``, ``missing_column``, ``first_values`` (the target held only NULLs, so it takes any type) or
+    ``widened`` (the target must widen to hold the file). loses_data is true where the target's
+    current columns and types have no place for values of the file.
     """
-    src = FeedSource.from_dir(spark, base_dir)
-    resolved = resolve_requests(_requests(spark, base_dir), src).where("accepted")
-    bits = column_bits_of(src).groupBy("file_id", "name").agg(
-        F.bit_or("bits").alias("bits"), F.max("digits").alias("digits"))
-    per_req = resolved.select("request_id", *ORDER[:1], *TARGET, "file_id").join(bits, "file_id")
-    # every column the target has seen, paired with every accepted request of the target
-    columns = per_req.select(*TARGET, "name").distinct()
-    grid = resolved.select("request_id", "requested_at", *TARGET).join(columns, TARGET)
-    grid = grid.join(per_req.select("request_id", "name", "bits", "digits"), ["request_id", "name"], "left")
-    w = Window.partitionBy(*TARGET, "name").orderBy("requested_at", "request_id").rowsBetween(
-        Window.unboundedPreceding, -1)
-    first_w = Window.partitionBy(*TARGET).orderBy("requested_at", "request_id")
-    grid = (
-        grid.withColumn("prev_bits", F.bit_or("bits").over(w))
-        .withColumn("prev_digits", F.max("digits").over(w))
-        .withColumn("first_request", F.first("request_id").over(first_w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-    )
+    per_req = requests.join(columns, "request_id")
+    # every column the target has seen, paired with every request of the target
+    grid = requests.join(per_req.select(*TARGET, "name").distinct(), TARGET).join(columns, ["request_id", "name"], "left")
+    before = Window.partitionBy(*TARGET, "name").orderBy("requested_at", "request_id").rowsBetween(Window.unboundedPreceding, -1)
+    grid = grid.select(
+        "*", F.bit_or("bits").over(before).alias("prev_bits"), F.max("digits").over(before).alias("prev_digits"),
+        F.min(F.struct("requested_at", "request_id")).over(Window.partitionBy(*TARGET))["request_id"].alias("first_request"))
     target_type = T.resolve_type(F.col("prev_bits"), F.col("prev_digits"))
-    file_type = T.resolve_type(F.col("bits"), F.col("digits"))
-    merged_type = T.resolve_type(F.coalesce("prev_bits", F.lit(0)).bitwiseOR(F.coalesce("bits", F.lit(0))),
-                                 F.greatest(F.coalesce("prev_digits", F.lit(0)), F.coalesce("digits", F.lit(0))))
-    seen_before = F.col("prev_bits").isNotNull()
-    in_file = F.col("bits").isNotNull()
+    merged_type = T.resolve_type(F.col("prev_bits").bitwiseOR(F.col("bits")), F.greatest("prev_digits", "digits"))
+    seen_before, in_file = F.col("prev_bits").isNotNull(), F.col("bits").isNotNull()
     change = (
         F.when(F.col("request_id") == F.col("first_request"), F.lit("first_load"))
-        .when(~seen_before & in_file, F.lit("new_column"))
-        .when(seen_before & ~in_file, F.lit("missing_column"))
+        .when(~seen_before, F.lit("new_column"))
+        .when(~in_file, F.lit("missing_column"))
+        .when((F.col("prev_bits") == 0) & (F.col("bits") != 0), F.lit("first_values"))
         .when(merged_type != target_type, F.lit("widened"))
         .otherwise(F.lit("same"))
     )
-    out = grid.where(seen_before | in_file).select(
-        "request_id", F.col("schema_name").alias("table_schema"), "table_name",
-        F.col("name").alias("column_name"),
+    return grid.where(seen_before | in_file).select(
+        "request_id", F.col("schema_name").alias("table_schema"), "table_name", F.col("name").alias("column_name"),
         F.when(seen_before, target_type).alias("target_type"),
-        F.when(in_file, file_type).alias("file_type"),
+        F.when(in_file, T.resolve_type(F.col("bits"), F.col("digits"))).alias("file_type"),
         change.alias("change"),
-    )
-    return out.withColumn(
-        "loses_data", (F.col("change") == F.lit("widened")) & (F.col("target_type") != F.lit("string")))
+        F.when(change == "new_column", F.col("bits") != 0).otherwise((change == "widened") & (target_type != "string")).alias("loses_data"))
+
+
+def target_schema_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Before each accepted append, the file's columns and inferred types against those that
+    its target has from earlier accepted loads."""
+    src = FeedSource.from_dir(spark, base_dir)
+    accepted = resolve_requests(_requests(spark, base_dir), src).where("accepted")
+    bits = written(column_bits_of(src).groupBy("file_id", "name").agg(F.bit_or("bits").alias("bits"), F.max("digits").alias("digits")), "schema_drift")
+    columns = accepted.select("request_id", "file_id").join(bits, "file_id").drop("file_id")
+    return schema_changes(accepted.select("request_id", "requested_at", *TARGET), columns)

@@ -36,3 +36,12 @@ def test_answered_classifier_quality(spark):
     rows = learn.answered_classifier(spark, d).collect()
     labels = [int((qs[r.question_id]["answer_count"] or 0) > 0) for r in rows]
     assert auc([r.p for r in rows], labels) >= 0.68
+
+
+def test_nothing_to_learn_from(spark, scratch):
+    questions = spark.read.parquet(data_dir("sf0.001") + "/questions.parquet")
+    questions.where("creation_date >= '2020-01-01'").write.parquet(scratch + "/new/questions.parquet")
+    questions.limit(0).write.parquet(scratch + "/none/questions.parquet")
+    for classifier in (learn.tag_classifier, learn.answered_classifier):
+        assert {r.p for r in classifier(spark, scratch + "/new").collect()} == {0.5}
+        assert classifier(spark, scratch + "/none").count() == 0
