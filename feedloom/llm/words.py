@@ -66,12 +66,14 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def parts(batch: pa.RecordBatch, column: str, limit: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with at most ``limit`` text bytes, one row at least."""
+    """Cut a batch into runs of rows with at most ``limit`` text bytes, one row at least. Memory that
+    earlier runs no longer use is given back, since Python workers live on for later tasks."""
     _, offsets = text_buffer(batch.column(column))
     start = 0
     while start < batch.num_rows:
         end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, side="right")) - 1)
         yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
         start = end
 
 
