@@ -1,8 +1,8 @@
 """Graph jobs over link tables: connected components and PageRank.
 
 Both iterate joins and aggregations over an edge DataFrame. Lineage is cut in the cluster's
-shared folder (every round for components, every few rounds for ranks), so a lost executor
-recomputes at most a few rounds and the plan does not grow with the rounds.
+shared folder every round, so a lost executor recomputes at most one round and the plan does
+not grow with the rounds.
 """
 
 from __future__ import annotations
@@ -18,14 +18,8 @@ from feedloom.operators.components import components
 from feedloom.operators.events import events
 from feedloom.operators.tags import questions
 
-
-def vertex_bytes(df: DataFrame, key: str) -> int:
-    """Upper bound of one (key, value) row's size: the longest key plus 32 bytes."""
-    t = df.schema[key].dataType.simpleString()
-    if t == "string":
-        longest = df.agg(F.max(F.octet_length(key))).first()[0] or 0
-        return int(longest) + 32
-    return 48
+#: upper bound of one (vertex number, share) row's size, and rounds that ranks usually take
+SHARE_BYTES, USUAL_ROUNDS = 48, 20
 
 
 def _labels(vertices: DataFrame, links: DataFrame) -> DataFrame:
@@ -69,46 +63,43 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-4,
     pair once; both directions are used). Returns ``vertex``, ``rank``, summing to 1; a graph
     without edges has no ranks.
 
-    Power iteration: every round joins ranks to edges, sends ``rank / degree`` along
-    each edge and sums per vertex (combined map-side). Ranks start proportional to
-    degree, the exact answer without damping on an undirected graph, so few rounds are
-    needed. Every ``check_every`` rounds the ranks are checkpointed and compared with
-    the previous checkpoint; iteration stops once no rank moved by more than ``tol`` of
-    itself. Each round shrinks the remaining error by the damping factor, so the error
-    left is a small multiple of ``tol``, far inside 0.1%.
+    Every round joins ranks to edges, sends ``rank / degree`` along each edge and sums per
+    vertex (combined map-side). Ranks start proportional to degree, the exact answer without
+    damping on an undirected graph. Each round then goes beyond the sums, away from the ranks
+    two rounds ago (Chebyshev's acceleration of the power iteration), which takes about a third
+    of the rounds. Every ``check_every`` rounds the ranks are compared with their sums; iteration stops once
+    none differs by more than ``tol`` of itself. The error left is at most ``tol / (1 - damping)``
+    of a rank, inside 0.1%.
     """
     both = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
-        edges.select(F.col("dst").alias("u"), F.col("src").alias("v"))).checkpoint()
-    degree = both.groupBy("u").agg(F.count("*").alias("deg")).checkpoint()
-    totals = degree.agg(F.count("*").alias("n"), F.sum("deg").alias("d")).first()
-    n, total_degree = totals["n"], totals["d"]
+        edges.select(F.col("dst").alias("u"), F.col("src").alias("v")))
+    # rounds work on numbers in place of the vertices
+    vertices = both.groupBy(F.col("u").alias("vertex")).agg(F.count("*").alias("deg")).withColumn(
+        "id", F.monotonically_increasing_id()).checkpoint()
+    n, total_degree = vertices.agg(F.count("*"), F.sum("deg")).first()
     if not n:
-        return degree.select(F.col("u").alias("vertex"), F.lit(0.0).alias("rank"))
+        return vertices.select("vertex", F.lit(0.0).alias("rank"))
+    links = edges.join(vertices.select(F.col("vertex").alias("src"), F.col("id").alias("a")), "src").join(
+        vertices.select(F.col("vertex").alias("dst"), F.col("id").alias("b")), "dst").select("a", "b").checkpoint()
+    both = links.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(links.select(F.col("b").alias("u"), F.col("a").alias("v")))
     base = (1.0 - damping) / n
-    # one (vertex key, double) row per vertex: with N known, the per-round shares are
-    # broadcast when N rows of at most VERTEX_BYTES fit the limit, so the edge table is
-    # never shuffled; larger graphs use a shuffle join
-    small = n * vertex_bytes(degree, "u") <= BROADCAST_LIMIT_BYTES
-    vertices = degree.select(F.col("u").alias("vertex"), "deg")
-    ranks = vertices.select("vertex", "deg", (F.col("deg") / F.lit(float(total_degree))).alias("rank"))
-    last = ranks
+    # shares are broadcast only where those of all rounds together fit the limit; the hint keeps
+    # larger ones from being broadcast in every round
+    small = n * SHARE_BYTES * USUAL_ROUNDS <= BROADCAST_LIMIT_BYTES
+    start = F.col("deg") / F.lit(float(total_degree))
+    ranks = vertices.select("id", "deg", start.alias("rank"), start.alias("before"))
+    weight = 1.0
     for i in count(1):
-        # each round reads the previous ranks once (for the shares) and joins the sums
-        # onto the fixed vertex table, so the plan grows by one round per round
-        share = ranks.select(F.col("vertex").alias("u"), (F.col("rank") / F.col("deg")).alias("share"))
-        if small:
-            share = F.broadcast(share)
-        contrib = both.join(share, "u").groupBy("v").agg(F.sum("share").alias("s"))
-        ranks = vertices.join(contrib.withColumnRenamed("v", "vertex"), "vertex", "left").select(
-            "vertex", "deg", (F.lit(base) + F.lit(damping) * F.coalesce("s", F.lit(0.0))).alias("rank"))
-        if i % check_every == 0:
-            ranks = ranks.checkpoint()
-            delta = ranks.join(last.select("vertex", F.col("rank").alias("old")), "vertex").agg(
-                F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
-            last = ranks
-            if delta is not None and delta < tol:
-                break
-    return ranks.select("vertex", "rank")
+        share = ranks.select(F.col("id").alias("u"), (F.col("rank") / F.col("deg")).alias("share"))
+        sums = both.join(share.hint("broadcast" if small else "shuffle_hash"), "u").groupBy(F.col("v").alias("id")).agg(F.sum("share").alias("s"))
+        new = F.lit(base) + F.lit(damping) * F.col("s")  # every vertex has an edge
+        ranks = ranks.join(sums.hint("shuffle_hash"), "id").select(
+            "id", "deg", (F.col("before") + F.lit(weight) * (new - F.col("before"))).alias("rank"), F.col("rank").alias("before"),
+            (F.abs(new - F.col("rank")) / new).alias("gap")).checkpoint()
+        weight = 1 / (1 - damping ** 2 * (0.5 if i == 1 else weight / 4))
+        if i % check_every == 0 and ranks.agg(F.max("gap")).first()[0] < tol:
+            break
+    return ranks.join(vertices, "id").select("vertex", "rank")
 
 
 def actor_repo_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -105,6 +105,27 @@ def test_pagerank_close_to_exact(spark):
     assert abs(sum(got.values()) - 1) < 1e-6
 
 
+def test_ranks_are_not_broadcast_in_every_round(spark, monkeypatch):
+    # a star with a tail; one round's ranks would fit the limit, those of all rounds do not
+    pairs = [(f"a{k}", "hub") for k in range(30)] + [("a0", "tail")]
+    edges = spark.createDataFrame(pairs, "src string, dst string")
+    monkeypatch.setattr(graph, "BROADCAST_LIMIT_BYTES", 32 * 48 * 5)
+    hints, frame = [], type(edges)
+    monkeypatch.setattr(graph.F, "broadcast", lambda df, _broadcast=graph.F.broadcast: hints.append("broadcast") or _broadcast(df))
+    monkeypatch.setattr(frame, "hint", lambda df, name, *rest, _hint=frame.hint: hints.append(name) or _hint(df, name, *rest))
+    got = {r.vertex: r.rank for r in graph.pagerank(edges).collect()}
+    assert "broadcast" not in hints
+    degree = collections.Counter(v for p in pairs for v in p)
+    rank = dict.fromkeys(degree, 1 / len(degree))
+    for _ in range(300):
+        new = dict.fromkeys(degree, 0.15 / len(degree))
+        for a, b in pairs:
+            new[b] += 0.85 * rank[a] / degree[a]
+            new[a] += 0.85 * rank[b] / degree[b]
+        rank = new
+    assert got.keys() == rank.keys() and all(abs(got[v] - r) < 1e-3 * r for v, r in rank.items())
+
+
 def test_sketch_estimates_within_bounds(spark):
     d = data_dir("sf0.01")
     qs = _questions(d)
