@@ -8,8 +8,8 @@ import pytest
 from brute import data_rows, files_text, load, split
 from conftest import data_dir
 
-from feedloom.operators import value_index
-from feedloom.operators.key_search import key_candidates, smallest_keys
+from feedloom.operators import key_search, value_index
+from feedloom.operators.key_search import key_candidates, largest_without, smallest_keys
 from feedloom.sources.feeds import FeedSource
 
 
@@ -86,3 +86,26 @@ def test_keys_of_made_up_rows(spark):
     table = spark.createDataFrame([(1, list(r)) for r in rows] + [(2, ["v"])], "feed_id int, cells array<string>")
     assert {(r.feed_id, tuple(r.columns)): r.n_distinct for r in smallest_keys(table).collect()} == {(1, (0, 1)): 1600, (1, (2,)): 1592, (2, (0,)): 1}
     assert smallest_keys(table.limit(0)).count() == 0
+
+
+def test_few_sets_are_counted_over_all_rows(spark, monkeypatch):
+    rng = random.Random(3)
+    # made-up rows: the pairs of the first two columns tell most rows apart, six others have few values
+    rows = {(f"v{rng.randrange(300)}", f"v{rng.randrange(300)}", *(f"v{rng.randrange(1 + c)}" for c in range(6))) for _ in range(3000)}
+    table = spark.createDataFrame([(1, list(r)) for r in rows], "feed_id int, cells array<string>")
+    counted = []
+
+    def repeats(rows, sets, _repeats=key_search._repeats):
+        counted.extend(sets if len(rows.columns) == 4 and rows.count() == n_rows else [])
+        return _repeats(rows, sets)
+
+    n_rows = len(rows)
+    monkeypatch.setattr(key_search, "PART_ROWS", 500)
+    monkeypatch.setattr(key_search, "_repeats", repeats)
+    assert {tuple(r.columns): r.n_distinct for r in smallest_keys(table).collect()} == _brute_keys(rows)
+    assert len(counted) < 60  # of 255 sets
+
+
+def test_largest_sets_without_a_key():
+    assert largest_without(3, []) == {frozenset({0, 1, 2})}
+    assert largest_without(4, [frozenset({0}), frozenset({1, 2})]) == {frozenset({1, 3}), frozenset({2, 3})}
