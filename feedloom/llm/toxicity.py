@@ -3,8 +3,9 @@
 Voters look for insults in a text: fixed word lists by theme, lists of word beginnings learned
 from labelled texts, and patterns such as shouting. A generative model explains how the voters
 agree and disagree over all texts by a hidden class, estimating every voter's accuracy and
-which voters depend on one another. Its posteriors are the labels of a linear classifier
-over the single words and beginnings, which gives the score.
+which voters depend on one another. Its posteriors, corrected by the known labels of texts
+with the same votes, are the labels of a linear classifier over the single words and
+beginnings, which gives the score.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ LABELLED_ROWS, FITTED_ROWS = 20_000, 50_000
 #: a learned beginning must occur in this share of the toxic texts, and mostly in these
 LEAST_SHARE, LEAST_PRECISION = 0.03, 0.7
 LEARNED_STEMS = 200
+#: the label model's posterior counts as much as the labels of so many texts with the same votes
+POSTERIOR_TEXTS = 5
 
 _FIXED = {name: words.split() for name, words in THEMES.items()}
 
@@ -140,6 +143,12 @@ def label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray) -> tup
     return posterior, rates, groups
 
 
+def with_known(posterior: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Posteriors of rows of votes, corrected by the ``known`` texts (two rows: other, toxic) that
+    have the same votes."""
+    return (known[1] + POSTERIOR_TEXTS * posterior) / (known.sum(axis=0) + POSTERIOR_TEXTS)
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  target: str = "toxic") -> ToxicityModel:
     """Fit voters, label model and classifier. ``labels`` (id and 0/1 ``target``) of
@@ -164,6 +173,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
         return ToxicityModel(lists, None, {}, [])
     hidden, *given = np.array([r[1:] for r in table], dtype=float).T
     posterior, rates, groups = label_model(np.array([r["votes"] for r in table]), hidden, np.stack(given))
+    posterior = with_known(posterior, np.stack(given))
 
     believed = docs.sparkSession.createDataFrame([(r["votes"], float(p)) for r, p in zip(table, posterior, strict=True)], "votes array<int>, toxic double")
     every = max(1, int(hidden.sum() + sum(map(np.sum, given))) // FITTED_ROWS)

@@ -147,3 +147,13 @@ def test_forest_grows_in_proportion_and_finds_planted_pairs(spark, monkeypatch,
     assert leaves.distinct().count() <= 3 * near_vectors.TREES * len(rows)
     found = {r["vec_id"]: r["component_id"] for r in near_vectors.near_vectors(table).collect()}
     assert sum(found[n + k] == found[k] for k in range(n // 10)) >= 0.9 * (n // 10)
+
+
+def test_known_labels_correct_the_label_model():
+    import numpy as np
+
+    from feedloom.llm.toxicity import with_known
+
+    # votes seen on 40 toxic texts, on 40 others, and on none with a label
+    got = with_known(np.array([0.07, 0.9, 0.3]), np.array([[0, 40, 0], [40, 0, 0]]))
+    assert got[0] > 0.8 and got[1] < 0.2 and abs(got[2] - 0.3) < 1e-9
